@@ -60,7 +60,7 @@ def check_dates(sales_clean: DataFrame) -> None:
 def stage_sales(spark: SparkSession, source_table: str, view: str) -> DataFrame:
     """Publish the staging view over a loaded sales_clean table and return it."""
     check_dates(spark.table(source_table))
-    publish_view(spark, view, STG_SALES_SELECT.format(source=quote(source_table)))
+    publish_view(spark, view, STG_SALES_SELECT.replace("{source}", quote(source_table)))
     return spark.table(view)
 
 
@@ -68,7 +68,7 @@ def staged_frame(sales_clean: DataFrame) -> DataFrame:
     """The staging model applied to a DataFrame instead of a catalog table."""
     check_dates(sales_clean)
     sales_clean.createOrReplaceTempView("_tillflow_sales_clean")
-    return sales_clean.sparkSession.sql(STG_SALES_SELECT.format(source="_tillflow_sales_clean"))
+    return sales_clean.sparkSession.sql(STG_SALES_SELECT.replace("{source}", "_tillflow_sales_clean"))
 
 
 def build_star_schema(
