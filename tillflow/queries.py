@@ -436,3 +436,127 @@ def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
     return models.forecast_next_week(reports.daily_revenue_running_total(current(spark, folder)))
+
+
+# --- CSV exports and the generator ---------------------------------------
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all landed orders as headered CSV (twice, the second replacing the first) and read them back."""
+    from tillflow.sources.csv import read_csv, write_csv
+    from tillflow.sources.tables import POS_ORDERS_SCHEMA
+
+    root = new_run_folder(spark, "csv_export")
+    pos = read_pos_orders(spark, folder)
+    write_csv(pos.where(F.col("batch_id") % 2 == 0), f"{root}/orders_csv")
+    write_csv(pos, f"{root}/orders_csv")
+    return read_csv(spark, f"{root}/orders_csv", POS_ORDERS_SCHEMA)
+
+
+def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.sources.tables import read_table
+
+    return read_table(spark, folder, "csv_drops")
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse raw export lines by their file's header; store rows and quarantined lines as Parquet."""
+    from tillflow.sources.csv import parse_export_lines
+
+    root = new_run_folder(spark, "csv_ingest")
+    good, bad = parse_export_lines(_csv_lines(spark, folder))
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    good.write.mode("overwrite").parquet(f"{root}/rows")
+    return spark.read.parquet(f"{root}/rows")
+
+
+def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.sources.csv import schema_drift
+
+    return schema_drift(_csv_lines(spark, folder))
+
+
+def csv_file_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Gate each export file as one batch; land the rows of passing files in bronze."""
+    from tillflow.sources.csv import parse_export_lines
+
+    root = new_run_folder(spark, "csv_gate")
+    lines = _csv_lines(spark, folder)
+    good, bad = parse_export_lines(lines)
+    rules = _rules(spark, folder)
+    gate = _quality_gate(good, rules, ["file_name"])
+    malformed = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("malformed_lines"))
+    files = lines.select("file_name").distinct()
+    decision = (
+        files.join(gate, "file_name", "left")
+        .join(malformed, "file_name", "left")
+        .select(
+            "file_name",
+            F.coalesce("row_count", F.lit(0)).cast("long").alias("data_rows"),
+            F.coalesce("malformed_lines", F.lit(0)).cast("long").alias("malformed_lines"),
+            F.coalesce("failed_rules", F.lit(0)).cast("long").alias("failed_rules"),
+        )
+        .withColumn("passed", (F.col("failed_rules") == 0) & (F.col("malformed_lines") == 0))
+    )
+    from tillflow.session import materialize
+
+    stored = materialize(decision, f"{root}/gate")
+    landed = good.join(stored.where("passed").select("file_name"), "file_name", "left_semi")
+    (
+        landed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(f"{root}/bronze")
+    )
+    return stored
+
+
+def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded stand-in sales table with as many rows as the landed orders."""
+    from tillflow.operators.synth import generate_sales as _generate
+
+    n = read_pos_orders(spark, folder).count()
+    return _generate(spark, read_product_list(spark, folder), read_city_list(spark, folder), n=n, seed=42)
+
+
+# --- streaming -------------------------------------------------------------
+
+def _stream(spark: SparkSession, folder: str, label: str):
+    """Land the batches in three waves, stream the first, stop, and restart to drain the rest."""
+    from tillflow.streaming.ingest import StreamLayout, ingest_batches
+
+    root = new_run_folder(spark, label)
+    store = f"{root}/bronze"
+    pos = read_pos_orders(spark, folder)
+    rules = _rules(spark, folder)
+    cuts = pos.agg(F.percentile_approx("landed_at", [1 / 3, 2 / 3])).collect()[0][0]
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        wave = pos
+        if lo is not None:
+            wave = wave.where(F.col("landed_at") > F.lit(lo))
+        if hi is not None:
+            wave = wave.where(F.col("landed_at") <= F.lit(hi))
+        _land_bronze(spark, wave, store, f"{root}/_scratch")
+    layout = StreamLayout(f"{root}/stream")
+    ingest_batches(spark, store, rules, layout, max_files_per_trigger=1, once=True)
+    ingest_batches(spark, store, rules, layout, max_files_per_trigger=1)
+    return layout
+
+
+def stream_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows appended by the streaming ingest after a stop and restart."""
+    from tillflow.streaming.ingest import silver_rows
+
+    return silver_rows(spark, _stream(spark, folder, "stream_orders"))
+
+
+def stream_city_product_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.streaming.ingest import city_product_totals
+
+    return city_product_totals(spark, _stream(spark, folder, "stream_totals"))
+
+
+def stream_daily_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.streaming.ingest import daily_city_revenue
+
+    return daily_city_revenue(spark, _stream(spark, folder, "stream_daily"))
