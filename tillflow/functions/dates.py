@@ -83,3 +83,11 @@ def utc_day(ts: str | Column) -> Column:
 def date_offset_text(start: str, days: Column) -> Column:
     """ISO text of ``start`` plus ``days`` days."""
     return F.date_format(F.date_add(F.to_date(F.lit(start)), days.cast("int")), "yyyy-MM-dd")
+
+
+def sql_parse_date_text(expr: str) -> str:
+    """DuckDB SQL for :func:`parse_date_text`."""
+    return (
+        f"CASE WHEN regexp_full_match(({expr}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+        f"THEN CAST(try_strptime(({expr}), '%Y-%m-%d') AS DATE) END"
+    )

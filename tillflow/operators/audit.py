@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import parse_date_text, utc_day
-from tillflow.functions.money import cents, line_total, present, sum_money
+from tillflow.functions.dates import parse_date_text, sql_parse_date_text, utc_day
+from tillflow.functions.money import cents, line_total, present, sql_round2, sum_money
 from tillflow.functions.text import match_key
-from tillflow.operators.quality import reasons_column, with_unique_flag
+from tillflow.operators.quality import BATCH_RULE_NAMES, GATE_CTES_SQL, reasons_column, with_unique_flag
 from tillflow.operators.reports import bounded
 from tillflow.sources.tables import SOURCE_COLUMNS
 
@@ -230,3 +230,80 @@ def fact_aggregate_reconciliation(
             F.lit(False),
         ).alias("agrees"),
     )
+
+
+# Reference formulations (DuckDB SQL) over the landed orders.
+PARSE_ORDER_DATES_SQL = f"""
+SELECT order_date AS order_date_text, {sql_parse_date_text('order_date')} AS parsed, count(*) AS rows
+FROM pos_orders WHERE order_date IS NOT NULL GROUP BY order_date
+"""
+
+DUPLICATE_ORDER_REPORT_SQL = """
+SELECT order_id, count(*) AS rows, count(DISTINCT batch_id) AS batches,
+       count(DISTINCT (customer_id, product, city, amount, quantity, order_date)) AS versions,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       count(*) > count(DISTINCT batch_id) AS within_batch
+FROM pos_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH d AS (SELECT *, {sql_parse_date_text('order_date')} AS parsed FROM pos_orders)
+SELECT batch_id, min(landed_at) AS landed_at, count(*) AS rows, count(parsed) AS dated_rows,
+       max(datediff('day', parsed, CAST(timezone('UTC', landed_at) AS DATE))) AS max_lag_days,
+       avg(datediff('day', parsed, CAST(timezone('UTC', landed_at) AS DATE))) AS mean_lag_days,
+       count(*) FILTER (WHERE datediff('day', parsed, CAST(timezone('UTC', landed_at) AS DATE)) > 3) AS late_rows
+FROM d GROUP BY batch_id
+"""
+
+CORRECTION_AUDIT_SQL = (
+    "WITH "
+    + GATE_CTES_SQL
+    + f""",
+passing AS (SELECT * FROM pos_orders WHERE batch_id IN (SELECT batch_id FROM gate WHERE failed_rules = 0)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at, batch_id) AS up,
+                     row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, batch_id DESC) AS down,
+                     count(*) OVER (PARTITION BY order_id) AS versions
+           FROM passing WHERE order_id IS NOT NULL)
+SELECT f.order_id, f.versions, f.amount AS first_amount, f.quantity AS first_quantity,
+       l.amount AS latest_amount, l.quantity AS latest_quantity,
+       (f.customer_id IS DISTINCT FROM l.customer_id OR f.product IS DISTINCT FROM l.product
+        OR f.city IS DISTINCT FROM l.city OR f.amount IS DISTINCT FROM l.amount
+        OR f.quantity IS DISTINCT FROM l.quantity OR f.order_date IS DISTINCT FROM l.order_date) AS changed,
+       CASE WHEN isnan(f.amount) OR isnan(l.amount) THEN NULL
+            ELSE {sql_round2('l.amount * l.quantity')} - {sql_round2('f.amount * f.quantity')} END AS value_change
+FROM ranked f JOIN ranked l ON f.order_id = l.order_id AND f.up = 1 AND l.down = 1
+WHERE f.versions >= 2
+"""
+)
+
+CITY_NAME_VARIANTS_SQL = """
+WITH t AS (SELECT city AS city_text, count(*) AS rows FROM pos_orders
+           WHERE city IS NOT NULL AND city NOT IN (SELECT city_name FROM city_list) GROUP BY city),
+     k AS (SELECT lower(trim(nfc_normalize(city_name))) AS key, min(city_name) AS canonical
+           FROM city_list GROUP BY ALL)
+SELECT city_text, canonical, rows FROM t LEFT JOIN k ON lower(trim(nfc_normalize(city_text))) = k.key
+"""
+
+GATE_FAILURES_BY_DAY_SQL = (
+    "WITH "
+    + GATE_CTES_SQL
+    + """,
+days AS (SELECT batch_id, CAST(timezone('UTC', min(landed_at)) AS DATE) AS landing_day
+         FROM pos_orders GROUP BY batch_id),
+per_day AS (SELECT landing_day, count(*) AS batches, count(*) FILTER (WHERE failed_rules > 0) AS failed_batches,
+                   sum(row_count) AS rows, coalesce(sum(row_count) FILTER (WHERE failed_rules > 0), 0) AS held_back_rows
+            FROM gate JOIN days USING (batch_id) GROUP BY landing_day),
+rule_fails AS (
+"""
+    + "\nUNION ALL\n".join(
+        f"  SELECT batch_id, '{n}' AS rule FROM gate_sums WHERE {n} > 0" for n in BATCH_RULE_NAMES
+    )
+    + """),
+rule_days AS (SELECT landing_day, rule, count(*) AS n FROM rule_fails JOIN days USING (batch_id) GROUP BY ALL),
+top AS (SELECT landing_day, rule AS top_rule FROM (
+          SELECT *, row_number() OVER (PARTITION BY landing_day ORDER BY n DESC, rule) AS r FROM rule_days)
+        WHERE r = 1)
+SELECT landing_day, batches, failed_batches, rows, held_back_rows, top_rule
+FROM per_day LEFT JOIN top USING (landing_day)
+"""
+)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import strict_date
-from tillflow.functions.money import line_total, positive
+from tillflow.functions.dates import sql_parse_date_text, strict_date
+from tillflow.functions.money import line_total, positive, sql_round2
 from tillflow.functions.text import upper_name
 from tillflow.operators.cleaning import order_size
+from tillflow.operators.quality import GATE_CTES_SQL
 from tillflow.sources.tables import SOURCE_COLUMNS
 
 CURRENT_COLUMNS = [
@@ -75,3 +76,33 @@ def merge_latest(state: DataFrame, new_rows: DataFrame) -> DataFrame:
         F.sum("versions").alias("versions"),
     )
     return merged.select("order_id", *[F.col(f"_v.{c}").alias(c) for c in payload], "versions")
+
+
+# Reference formulation (DuckDB SQL) of the current orders, as common table
+# expressions after the gate: passing rows, latest versions, typed current rows.
+CURRENT_CTES_SQL = (
+    GATE_CTES_SQL
+    + """,
+passing AS (SELECT * FROM pos_orders WHERE batch_id IN (SELECT batch_id FROM gate WHERE failed_rules = 0)),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, batch_id DESC) AS rn,
+           count(*) OVER (PARTITION BY order_id) AS versions
+    FROM passing WHERE order_id IS NOT NULL)
+  WHERE rn = 1),
+cur AS (
+  SELECT order_id, customer_id, product, upper(city) AS city, amount, quantity,
+         """
+    + sql_parse_date_text("order_date")
+    + """ AS order_date,
+         """
+    + sql_round2("amount * quantity")
+    + """ AS total_value,
+         CASE WHEN quantity >= 4 THEN 'bulk' WHEN quantity >= 2 THEN 'medium' ELSE 'single' END AS order_size,
+         batch_id, landed_at, versions
+  FROM latest
+  WHERE amount > 0 AND NOT isnan(amount) AND quantity > 0)
+"""
+)
+
+UPSERT_LATEST_ORDERS_SQL = "WITH " + CURRENT_CTES_SQL + "SELECT * FROM cur"

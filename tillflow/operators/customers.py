@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import month_of, month_start, year_of
-from tillflow.functions.money import cents, sum_money
+from tillflow.functions.money import cents, sql_sum_money, sum_money
+from tillflow.operators.current import CURRENT_CTES_SQL
 from tillflow.operators.dimensional import dense_keys
 
 
@@ -145,3 +146,60 @@ def customer_order_gaps(cur: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
         F.col("max_gap_days").cast("long").alias("max_gap_days"),
         F.datediff(F.to_date(F.lit(as_of)), "_last").cast("long").alias("days_since_last"),
     )
+
+
+# Reference formulations (DuckDB SQL) over the current orders.
+_CUR = "WITH " + CURRENT_CTES_SQL
+
+CUSTOMER_SUMMARY_SQL = _CUR + f"""
+SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       count(*) AS orders, sum(quantity) AS units, {sql_sum_money('total_value')} AS revenue,
+       count(DISTINCT product) AS products, count(DISTINCT city) AS cities,
+       count(DISTINCT order_date) AS active_days
+FROM cur WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+CUSTOMER_RFM_SQL = _CUR + f""",
+per AS (SELECT customer_id, datediff('day', max(order_date), DATE '2026-06-30') AS recency_days,
+               count(*) AS frequency, {sql_sum_money('total_value')} AS monetary
+        FROM cur WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id),
+scored AS (SELECT *, ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS r_score,
+                     ntile(5) OVER (ORDER BY frequency, customer_id) AS f_score,
+                     ntile(5) OVER (ORDER BY monetary, customer_id) AS m_score
+           FROM per)
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
+FROM scored
+"""
+
+_CUSTOMER_MONTHS_SQL = """,
+cm AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+       FROM cur WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM cm GROUP BY customer_id)
+"""
+
+REPEAT_CUSTOMER_RATE_SQL = _CUR + _CUSTOMER_MONTHS_SQL + """
+SELECT year(month) AS year, month(month) AS month, count(*) AS customers,
+       count(*) FILTER (WHERE month = cohort_month) AS new_customers,
+       count(*) FILTER (WHERE month <> cohort_month) AS returning_customers,
+       count(*) FILTER (WHERE month <> cohort_month) / count(*) AS repeat_rate
+FROM cm JOIN cohorts USING (customer_id) GROUP BY ALL
+"""
+
+COHORT_RETENTION_SQL = _CUR + _CUSTOMER_MONTHS_SQL + """,
+active AS (SELECT cohort_month, datediff('month', cohort_month, month) AS months_since, count(*) AS active_customers
+           FROM cm JOIN cohorts USING (customer_id) GROUP BY ALL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, months_since, active_customers, cohort_size, active_customers / cohort_size AS retention
+FROM active JOIN sizes USING (cohort_month)
+"""
+
+CUSTOMER_ORDER_GAPS_SQL = _CUR + """,
+days AS (SELECT DISTINCT customer_id, order_date FROM cur WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+gaps AS (SELECT customer_id, order_date,
+                datediff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS gap
+         FROM days)
+SELECT customer_id, count(*) AS active_days, avg(gap) AS mean_gap_days, max(gap) AS max_gap_days,
+       datediff('day', max(order_date), DATE '2026-06-30') AS days_since_last
+FROM gaps GROUP BY customer_id HAVING count(*) >= 2
+"""

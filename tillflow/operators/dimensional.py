@@ -183,3 +183,11 @@ def customer_keys(rows: DataFrame, scratch: str) -> DataFrame:
     return keyed.select(
         "customer_id", "customer_key", F.col("rows").cast("long").alias("rows"), "first_landed_at"
     )
+
+
+# Reference formulation (DuckDB SQL) of the customer keys over the landed orders.
+CUSTOMER_KEYS_SQL = """
+SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key, rows, first_landed_at
+FROM (SELECT customer_id, count(*) AS rows, min(landed_at) AS first_landed_at
+      FROM pos_orders WHERE customer_id IS NOT NULL GROUP BY customer_id)
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import round2
+from tillflow.functions.money import round2, sql_sum_money
+from tillflow.operators.current import CURRENT_CTES_SQL
 
 
 def linear_trend(points: DataFrame, group: str, x: str, y: str) -> DataFrame:
@@ -109,3 +110,20 @@ def forecast_next_week(daily: DataFrame, horizon: int = 7, origin: str = "2026-0
         "forecast_date",
         round2(F.greatest(base + F.coalesce(F.col("seasonal"), F.lit(0.0)), F.lit(0.0))).alias("forecast_revenue"),
     )
+
+
+# Reference formulation (DuckDB SQL) of the daily revenue trend per city.
+DAILY_REVENUE_TREND_SQL = (
+    "WITH "
+    + CURRENT_CTES_SQL
+    + f""",
+daily AS (SELECT city, order_date, {sql_sum_money('total_value')} AS y FROM cur
+          WHERE order_date IS NOT NULL GROUP BY ALL),
+pts AS (SELECT city, CAST(datediff('day', DATE '2026-01-01', order_date) AS DOUBLE) AS x, y FROM daily)
+SELECT city, count(*) AS days,
+       CASE WHEN count(DISTINCT x) >= 2 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(DISTINCT x) >= 2 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(DISTINCT x) >= 2 AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+FROM pts GROUP BY city
+"""
+)

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillflow.functions.dates import sql_parse_date_text
+
 # Largest accepted-value list that is inlined into the plan as a literal set.
 # Longer lists are matched with a join instead.
 MAX_INLINE_VALUES = 50_000
@@ -373,3 +375,100 @@ def model_test_report(tables: dict[str, DataFrame], tests: Sequence[ModelTest])
                 raise ValueError(f"unknown model test {t.test!r}")
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0)
+
+
+# Reference formulation (DuckDB SQL) of the seven batch rules over pos_orders,
+# as common table expressions: per-row flags, per-batch sums and the gate.
+BATCH_RULE_NAMES = [
+    "order_id_not_null", "order_id_unique", "amount_not_null", "amount_positive",
+    "quantity_positive", "city_in_list", "product_in_list",
+]
+BATCH_RULE_COLUMNS = ["order_id", "order_id", "amount", "amount", "quantity", "city", "product"]
+
+GATE_CTES_SQL = (
+    """
+flags AS (
+  SELECT *,
+    order_id IS NULL AS f_order_id_not_null,
+    (order_id IS NOT NULL AND count(*) OVER (PARTITION BY batch_id, order_id) > 1) AS f_order_id_unique,
+    (amount IS NULL OR isnan(amount)) AS f_amount_not_null,
+    (amount IS NOT NULL AND NOT isnan(amount) AND amount <= 0) AS f_amount_positive,
+    (quantity IS NOT NULL AND quantity <= 0) AS f_quantity_positive,
+    (city IS NOT NULL AND city NOT IN (SELECT city_name FROM city_list)) AS f_city_in_list,
+    (product IS NOT NULL AND product NOT IN (SELECT product_name FROM product_list)) AS f_product_in_list
+  FROM pos_orders),
+gate_sums AS (
+  SELECT batch_id, count(*) AS row_count,
+"""
+    + ",\n".join(f"    sum(CAST(f_{n} AS BIGINT)) AS {n}" for n in BATCH_RULE_NAMES)
+    + ",\n    sum(CAST(("
+    + " OR ".join(f"f_{n}" for n in BATCH_RULE_NAMES)
+    + """) AS BIGINT)) AS failed_rows
+  FROM flags GROUP BY batch_id),
+gate AS (
+  SELECT batch_id, row_count, """
+    + " + ".join(f"CAST({n} > 0 AS BIGINT)" for n in BATCH_RULE_NAMES)
+    + """ AS failed_rules, failed_rows
+  FROM gate_sums)
+"""
+)
+
+QUALITY_GATE_SQL = (
+    "WITH " + GATE_CTES_SQL
+    + "SELECT batch_id, row_count, failed_rules, failed_rows, failed_rules = 0 AS passed FROM gate"
+)
+
+QUALITY_REPORT_SQL = "WITH " + GATE_CTES_SQL + "\nUNION ALL\n".join(
+    f"SELECT batch_id, '{n}' AS rule, '{c}' AS column_name, row_count, {n} AS failed_count, "
+    f"{n} = 0 AS passed FROM gate_sums"
+    for n, c in zip(BATCH_RULE_NAMES, BATCH_RULE_COLUMNS)
+)
+
+# Reference formulation of the quarantine: failing rows with their sorted reasons.
+QUARANTINE_SQL = (
+    "WITH "
+    + GATE_CTES_SQL
+    + """
+SELECT order_id, customer_id, product, city, amount, quantity, order_date, batch_id, landed_at, reasons
+FROM (
+  SELECT *, list_sort(list_filter([
+"""
+    + ",\n".join(
+        f"    CASE WHEN {cond} THEN '{name}' END"
+        for name, cond in sorted(
+            [(n, f"f_{n}") for n in BATCH_RULE_NAMES]
+            + [("order_date_invalid", f"order_date IS NOT NULL AND ({sql_parse_date_text('order_date')}) IS NULL")]
+        )
+    )
+    + """
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM flags)
+WHERE len(reasons) > 0
+"""
+)
+
+# Reference formulation of the missing-value counts over the nine landed columns.
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, "
+    f"count(*) - count({c}) {'+ count(*) FILTER (WHERE isnan(amount))' if c == 'amount' else ''} AS null_count, "
+    f"(count(*) - count({c}) {'+ count(*) FILTER (WHERE isnan(amount))' if c == 'amount' else ''}) = 0 AS passed "
+    f"FROM pos_orders"
+    for c in ["order_id", "customer_id", "product", "city", "amount", "quantity", "order_date", "batch_id", "landed_at"]
+)
+
+# Reference formulation of the repeated order id counts, per batch and overall.
+UNIQUE_ORDER_ID_SQL = """
+WITH per_batch AS (SELECT batch_id, order_id, count(*) AS n FROM pos_orders GROUP BY batch_id, order_id),
+     whole AS (SELECT order_id, count(*) AS n FROM pos_orders GROUP BY order_id)
+SELECT batch_id,
+       count(*) FILTER (WHERE order_id IS NOT NULL AND n > 1) AS repeated_values,
+       coalesce(sum(n) FILTER (WHERE order_id IS NOT NULL AND n > 1), 0) AS repeated_rows,
+       count(*) FILTER (WHERE order_id IS NOT NULL AND n > 1) = 0 AS passed
+FROM per_batch GROUP BY batch_id
+UNION ALL
+SELECT NULL AS batch_id,
+       count(*) FILTER (WHERE order_id IS NOT NULL AND n > 1),
+       coalesce(sum(n) FILTER (WHERE order_id IS NOT NULL AND n > 1), 0),
+       count(*) FILTER (WHERE order_id IS NOT NULL AND n > 1) = 0
+FROM whole
+"""

@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import iso_weekday, month_of, week_start, weekday_name, year_of
-from tillflow.functions.money import cents, mean_money, round2, safe_ratio, sum_money
+from tillflow.functions.money import (
+    cents,
+    mean_money,
+    round2,
+    safe_ratio,
+    sql_mean_money,
+    sql_round2,
+    sql_sum_money,
+    sum_money,
+)
+from tillflow.operators.current import CURRENT_CTES_SQL
 
 WALK_IN_CUSTOMER = 1000
 
@@ -314,3 +324,123 @@ def product_city_matrix(cur: DataFrame, city_list: DataFrame) -> DataFrame:
             F.col("_total").cast("long").alias("total_units"),
         )
     )
+
+
+# Reference formulations (DuckDB SQL) over the current orders.
+_CUR = "WITH " + CURRENT_CTES_SQL
+
+REVENUE_BY_CITY_MONTH_SQL = _CUR + f"""
+SELECT city, year(order_date) AS year, month(order_date) AS month,
+       {sql_sum_money('total_value')} AS revenue, sum(quantity) AS units, count(*) AS orders,
+       count(DISTINCT customer_id) AS customers
+FROM cur GROUP BY ALL
+"""
+
+REVENUE_BY_WEEKDAY_SQL = _CUR + f"""
+SELECT dayname(order_date) AS day_of_week, isodow(order_date) AS weekday_number,
+       {sql_sum_money('total_value')} AS revenue, count(*) AS orders,
+       {sql_round2(sql_sum_money('total_value') + ' / count(*)')} AS avg_order_value
+FROM cur WHERE order_date IS NOT NULL GROUP BY ALL
+"""
+
+PRODUCT_MONTHLY_PRICE_SQL = _CUR + f"""
+SELECT product, year(order_date) AS year, month(order_date) AS month, count(*) AS orders,
+       {sql_mean_money('amount')} AS avg_price, min(amount) AS min_price, max(amount) AS max_price
+FROM cur WHERE order_date IS NOT NULL GROUP BY ALL
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = _CUR + f"""
+SELECT row_number() OVER (ORDER BY revenue DESC, customer_id) AS rank, customer_id, revenue, orders, units
+FROM (SELECT customer_id, {sql_sum_money('total_value')} AS revenue, count(*) AS orders, sum(quantity) AS units
+      FROM cur WHERE customer_id IS NOT NULL GROUP BY customer_id)
+ORDER BY rank LIMIT 20
+"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = _CUR + f"""
+SELECT city, order_date, daily_revenue,
+       round(sum(daily_revenue) OVER (PARTITION BY city ORDER BY order_date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS running_revenue,
+       orders
+FROM (SELECT city, order_date, {sql_sum_money('total_value')} AS daily_revenue, count(*) AS orders
+      FROM cur WHERE order_date IS NOT NULL GROUP BY ALL)
+"""
+
+CITY_PRODUCT_SHARE_SQL = _CUR + f"""
+SELECT city, product, revenue,
+       round(sum(revenue) OVER (PARTITION BY city), 2) AS city_revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY city) <> 0
+            THEN revenue / sum(revenue) OVER (PARTITION BY city) END AS share,
+       row_number() OVER (PARTITION BY city ORDER BY revenue DESC, product ASC NULLS LAST) AS rank_in_city
+FROM (SELECT city, product, {sql_sum_money('total_value')} AS revenue FROM cur GROUP BY ALL)
+"""
+
+ORDER_SIZE_MIX_SQL = _CUR + """
+SELECT city, count(*) FILTER (WHERE order_size = 'single') AS single_orders,
+       count(*) FILTER (WHERE order_size = 'medium') AS medium_orders,
+       count(*) FILTER (WHERE order_size = 'bulk') AS bulk_orders,
+       count(*) FILTER (WHERE order_size = 'bulk') / count(*) AS bulk_share
+FROM cur GROUP BY city
+"""
+
+CATEGORY_REVENUE_BY_REGION_SQL = _CUR + f"""
+SELECT cl.region, pl.category, {sql_sum_money('total_value')} AS revenue,
+       sum(quantity) AS units, count(*) AS orders
+FROM cur
+LEFT JOIN city_list cl ON upper(cl.city_name) = cur.city
+LEFT JOIN product_list pl ON pl.product_name = cur.product
+GROUP BY ALL
+"""
+
+PRICE_OUT_OF_RANGE_SQL = _CUR + """
+SELECT order_id, product, amount, price_low, price_high,
+       CASE WHEN amount > price_high THEN amount - price_high ELSE amount - price_low END AS deviation
+FROM cur JOIN product_list ON product = product_name
+WHERE amount < price_low OR amount > price_high
+"""
+
+MISSING_SALE_DATES_SQL = _CUR + """
+SELECT city_name, CAST(d AS DATE) AS missing_date
+FROM city_list,
+     generate_series(CAST(greatest(DATE '2026-01-01', opened_on) AS TIMESTAMP),
+                     TIMESTAMP '2026-06-30', INTERVAL 1 DAY) AS g(d)
+WHERE greatest(DATE '2026-01-01', opened_on) <= DATE '2026-06-30'
+  AND NOT EXISTS (SELECT 1 FROM cur WHERE cur.city = upper(city_name) AND cur.order_date = CAST(d AS DATE))
+"""
+
+BASKET_PAIRS_SQL = _CUR + """,
+items AS (SELECT DISTINCT customer_id, order_date, product FROM cur
+          WHERE customer_id IS NOT NULL AND product IS NOT NULL AND order_date IS NOT NULL
+            AND customer_id <> 1000),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, order_date FROM items)),
+singles AS (SELECT product, count(*) AS holding FROM items GROUP BY product),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets
+          FROM items a JOIN items b ON a.customer_id = b.customer_id AND a.order_date = b.order_date
+           AND a.product < b.product
+          GROUP BY ALL)
+SELECT product_a, product_b, baskets, baskets / total.n AS support, baskets / sa.holding AS confidence,
+       (baskets / sa.holding) / (sb.holding / total.n) AS lift
+FROM pairs, total, singles sa, singles sb
+WHERE sa.product = product_a AND sb.product = product_b AND baskets >= 2
+"""
+
+WALK_IN_SHARE_BY_CITY_SQL = _CUR + f"""
+SELECT city, count(*) AS orders, count(*) FILTER (WHERE customer_id = 1000) AS walk_in_orders,
+       {sql_sum_money('total_value')} AS revenue,
+       coalesce({sql_sum_money('CASE WHEN customer_id = 1000 THEN total_value END')}, 0) AS walk_in_revenue,
+       CASE WHEN {sql_sum_money('total_value')} <> 0 THEN
+         coalesce({sql_sum_money('CASE WHEN customer_id = 1000 THEN total_value END')}, 0)
+         / {sql_sum_money('total_value')} END AS walk_in_share
+FROM cur GROUP BY city
+"""
+
+CITY_WEEKLY_GROWTH_SQL = _CUR + f"""
+SELECT w.city, w.week_start, w.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue <> 0 THEN (w.revenue - p.revenue) / p.revenue END AS growth
+FROM (SELECT city, CAST(date_trunc('week', order_date) AS DATE) AS week_start,
+             {sql_sum_money('total_value')} AS revenue
+      FROM cur WHERE order_date IS NOT NULL GROUP BY ALL) w
+LEFT JOIN (SELECT city, CAST(date_trunc('week', order_date) AS DATE) AS week_start,
+                  {sql_sum_money('total_value')} AS revenue
+           FROM cur WHERE order_date IS NOT NULL GROUP BY ALL) p
+  ON w.city IS NOT DISTINCT FROM p.city AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.current import CURRENT_CTES_SQL
 from tillflow.operators.dimensional import dense_keys
 from tillflow.operators.reports import bounded
 
@@ -46,3 +47,20 @@ def price_outliers(cur: DataFrame, scratch: str, threshold: float = 5.0) -> Data
     return scored.where(F.abs("robust_z") > threshold).select(
         "order_id", "product", "amount", "median_price", "mad", "robust_z"
     )
+
+
+# Reference formulation (DuckDB SQL) of the robust price outliers.
+PRICE_OUTLIERS_SQL = (
+    "WITH "
+    + CURRENT_CTES_SQL
+    + """,
+rows AS (SELECT order_id, product, amount FROM cur WHERE product IS NOT NULL),
+med AS (SELECT product, median(amount) AS median_price FROM rows GROUP BY product),
+dev AS (SELECT rows.*, median_price, abs(amount - median_price) AS a FROM rows JOIN med USING (product)),
+mad AS (SELECT product, median(a) AS mad FROM dev GROUP BY product),
+scored AS (SELECT order_id, product, amount, median_price, mad,
+                  CASE WHEN mad <> 0 THEN (amount - median_price) / (1.4826 * mad) END AS robust_z
+           FROM dev JOIN mad USING (product))
+SELECT * FROM scored WHERE abs(robust_z) > 5
+"""
+)

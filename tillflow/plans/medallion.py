@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.operators.quality import Rule
-from tillflow.plans.silver import bronze_to_silver, gate_report
+from tillflow.plans.silver import SALES_CLEAN_CTES_SQL, bronze_to_silver, gate_report
 from tillflow.plans.star import StarResult, build_star_schema
 from tillflow.plans.warehouse import load_warehouse
 from tillflow.sources import fs
@@ -154,3 +154,25 @@ MEDALLION_SCHEMA = T.StructType(
         T.StructField("clean_rows", T.LongType()),
     ]
 )
+
+
+# Reference formulation (DuckDB SQL) of the per-batch outcome of a full run.
+MEDALLION_RUN_SQL = (
+    "WITH "
+    + SALES_CLEAN_CTES_SQL
+    + """
+SELECT g.batch_id, g.row_count AS landed_rows, g.failed_rules = 0 AS passed,
+       coalesce((SELECT count(*) FROM sales_clean c WHERE c.batch_id = g.batch_id), 0) AS clean_rows
+FROM gate g
+"""
+)
+
+# Reference formulation of the loaded row counts of the warehouse tables.
+LOAD_WAREHOUSE_SQL = (
+    "WITH "
+    + SALES_CLEAN_CTES_SQL
+    + """
+SELECT 'sales_clean' AS table_name, (SELECT count(*) FROM sales_clean) AS row_count
+UNION ALL SELECT 'sales_aggregated', (SELECT count(*) FROM (SELECT DISTINCT city, product FROM sales_clean))
+"""
+)

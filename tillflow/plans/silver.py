@@ -13,8 +13,9 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators.cleaning import aggregate_sales, clean_transactions
-from tillflow.operators.quality import Rule, passing_rows, quality_gate
+from tillflow.functions.money import sql_mean_money, sql_sum_money
+from tillflow.operators.cleaning import CLEAN_TRANSACTIONS_SQL, aggregate_sales, clean_transactions
+from tillflow.operators.quality import GATE_CTES_SQL, Rule, passing_rows, quality_gate
 from tillflow.session import materialize
 from tillflow.sources import fs
 from tillflow.sources.tables import CLEAN_COLUMNS
@@ -140,3 +141,36 @@ def reprocess_batches(
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_conf)
     spark.catalog.refreshTable(table)
     return read_sales_clean(spark, clean_path)
+
+
+# Reference formulation (DuckDB SQL): sales_clean, the cleaned rows of passing batches.
+SALES_CLEAN_CTES_SQL = (
+    GATE_CTES_SQL
+    + """,
+passing AS (SELECT * FROM pos_orders WHERE batch_id IN (SELECT batch_id FROM gate WHERE failed_rules = 0)),
+sales_clean AS ("""
+    + CLEAN_TRANSACTIONS_SQL.replace("FROM pos_orders", "FROM passing")
+    + ")\n"
+)
+
+SALES_CLEAN_SQL = "WITH " + SALES_CLEAN_CTES_SQL + "SELECT * FROM sales_clean"
+
+# Reference formulation of sales_aggregated over sales_clean.
+SALES_AGGREGATED_SQL = (
+    "WITH "
+    + SALES_CLEAN_CTES_SQL
+    + f"""
+SELECT city, product, {sql_sum_money('total_value')} AS total_revenue, {sql_mean_money('amount')} AS avg_price,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, count(order_id) AS order_count
+FROM sales_clean GROUP BY city, product
+"""
+)
+
+PREVIEW_CLEAN_ROWS_SQL = (
+    "WITH "
+    + SALES_CLEAN_CTES_SQL
+    + """
+SELECT row_number() OVER (ORDER BY order_id NULLS FIRST, batch_id NULLS FIRST) AS position, *
+FROM sales_clean ORDER BY order_id NULLS FIRST, batch_id NULLS FIRST LIMIT 10
+"""
+)

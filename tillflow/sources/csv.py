@@ -192,3 +192,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
             F.coalesce("blank_lines", F.lit(0)).cast("long").alias("blank_lines"),
         )
     )
+
+
+# Reference formulation (DuckDB SQL) of a lossless CSV round trip: the landed rows themselves.
+CSV_ROUND_TRIP_SQL = "SELECT * FROM pos_orders"

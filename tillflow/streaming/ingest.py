@@ -21,10 +21,11 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import parse_date_text, utc_day
-from tillflow.functions.money import cents
+from tillflow.functions.dates import parse_date_text, sql_parse_date_text, utc_day
+from tillflow.functions.money import cents, sql_sum_money
 from tillflow.operators.cleaning import clean_transactions
 from tillflow.operators.quality import Rule, passing_rows, quality_gate
+from tillflow.plans.silver import SALES_CLEAN_CTES_SQL
 from tillflow.sources import fs
 from tillflow.sources.bronze import MANIFEST_SCHEMA, read_bronze
 from tillflow.sources.tables import CLEAN_COLUMNS
@@ -193,3 +194,20 @@ def daily_city_revenue(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 def silver_rows(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.parquet(layout.silver).select(*CLEAN_COLUMNS)
+
+
+# Reference formulation (DuckDB SQL) of the event-time daily revenue once drained.
+DAILY_CITY_REVENUE_SQL = (
+    "WITH "
+    + SALES_CLEAN_CTES_SQL
+    + f""",
+dated AS (SELECT *, {sql_parse_date_text('order_date')} AS d FROM sales_clean),
+timed AS (SELECT dated.*, CAST(timezone('UTC', p.landed_at) AS DATE) <= d + INTERVAL 3 DAY AS in_time
+          FROM dated JOIN (SELECT DISTINCT batch_id, landed_at FROM pos_orders) p USING (batch_id)
+          WHERE d IS NOT NULL)
+SELECT city, d AS order_date,
+       coalesce({sql_sum_money('CASE WHEN in_time THEN total_value END')}, 0) AS revenue,
+       count(*) FILTER (WHERE in_time) AS orders, count(*) FILTER (WHERE NOT in_time) AS late_rows
+FROM timed GROUP BY ALL
+"""
+)
