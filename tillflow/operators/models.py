@@ -66,6 +66,14 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 42, max_iter: int
             KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=max_iter),
         ]
     )
+    if features.limit(1).count() == 0:
+        return features.select(
+            "customer_id",
+            F.col("recency_days").cast("long").alias("recency_days"),
+            F.col("frequency").cast("long").alias("frequency"),
+            "monetary",
+            F.lit(None).cast("long").alias("segment"),
+        )
     model = pipeline.fit(features)
     return model.transform(features).select(
         "customer_id",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.operators.quality import Rule
-from tillflow.plans.silver import SALES_CLEAN_CTES_SQL, bronze_to_silver, gate_report
+from tillflow.plans.silver import SALES_CLEAN_CTES_SQL, bronze_to_silver, gate_report, read_sales_clean
 from tillflow.plans.star import StarResult, build_star_schema
 from tillflow.plans.warehouse import load_warehouse
 from tillflow.sources import fs
@@ -134,7 +134,7 @@ def batch_outcomes(spark: SparkSession, layout: MedallionLayout) -> DataFrame:
     """Per batch: landed rows, gate decision and rows in sales_clean (0 when held back)."""
     gate = spark.read.parquet(layout.gate)
     clean = (
-        spark.read.parquet(f"{layout.silver}/sales_clean")
+        read_sales_clean(spark, f"{layout.silver}/sales_clean")
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("clean_rows"))
     )

@@ -18,7 +18,7 @@ from tillflow.operators.cleaning import CLEAN_TRANSACTIONS_SQL, aggregate_sales,
 from tillflow.operators.quality import GATE_CTES_SQL, Rule, passing_rows, quality_gate
 from tillflow.session import materialize
 from tillflow.sources import fs
-from tillflow.sources.tables import CLEAN_COLUMNS
+from tillflow.sources.tables import AGGREGATED_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA
 
 
 @dataclass
@@ -35,7 +35,8 @@ def gate_report(rows: DataFrame, rules: Sequence[Rule], path: str) -> DataFrame:
 
 
 def read_sales_clean(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    """Read sales_clean (partitioned by batch_id) with its declared schema, even when empty."""
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def bronze_to_silver(
@@ -53,7 +54,7 @@ def bronze_to_silver(
     stored = read_sales_clean(spark, f"{silver}/sales_clean")
     aggregated = aggregate_sales(stored)
     aggregated.write.mode("overwrite").parquet(f"{silver}/sales_aggregated")
-    agg_stored = spark.read.parquet(f"{silver}/sales_aggregated")
+    agg_stored = spark.read.schema(AGGREGATED_SCHEMA).parquet(f"{silver}/sales_aggregated")
     return SilverResult(
         aggregated=agg_stored,
         read_rows=int(read_obs.get.get("rows", 0)),
@@ -103,24 +104,28 @@ def reprocess_batches(
     clean_path: str,
     batch_ids: Sequence[int],
     table: str,
+    scratch: str,
 ) -> DataFrame:
     """Rebuild the sales_clean rows of the chosen batches from their current landed rows.
 
     Passing batches get their partitions overwritten; a chosen batch that now
     fails (or keeps no row) has its partition emptied with a static
     ``INSERT OVERWRITE ... PARTITION``. Other batches are not touched.
-    ``table`` is the catalog name under which the dataset is registered.
+    ``table`` is the catalog name under which the dataset is registered;
+    ``scratch`` receives the rebuilt rows before they replace the partitions.
     """
     ids = [int(b) for b in batch_ids]
     chosen = rows.where(F.col("batch_id").isin(ids))
     gate = quality_gate(chosen, rules)
     clean = clean_transactions(passing_rows(chosen, gate))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CLEAN_SCHEMA.fields)
     spark.sql(
-        f"CREATE TABLE {table} USING parquet OPTIONS (path '{clean_path}') "
+        f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (batch_id) "
+        f"OPTIONS (path '{clean_path}')"
     )
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    kept = materialize(clean, f"{clean_path}_reprocess_{uuid.uuid4().hex}")
+    kept = materialize(clean, f"{scratch}/reprocess-{uuid.uuid4().hex}")
     kept_ids = {r[0] for r in kept.select("batch_id").distinct().collect()}
     kept.createOrReplaceTempView("_tillflow_reprocess_rows")
     cols = ", ".join(c for c in CLEAN_COLUMNS if c != "batch_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillflow.sources.catalog import ensure_namespace, load_table
+from tillflow.sources.tables import AGGREGATED_SCHEMA, CLEAN_SCHEMA
 
 LOAD_REPORT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
@@ -19,7 +20,9 @@ def load_warehouse(spark: SparkSession, silver: str, namespace: str, location: s
     """
     ensure_namespace(spark, namespace, f"{location}/{namespace}.db")
     counts = []
-    for name in ("sales_clean", "sales_aggregated"):
-        n = load_table(spark, f"{silver}/{name}", f"{namespace}.{name}", f"{location}/{namespace}.db/{name}")
+    for name, schema in (("sales_clean", CLEAN_SCHEMA), ("sales_aggregated", AGGREGATED_SCHEMA)):
+        n = load_table(
+            spark, f"{silver}/{name}", f"{namespace}.{name}", f"{location}/{namespace}.db/{name}", schema
+        )
         counts.append((name, n))
     return spark.createDataFrame(counts, LOAD_REPORT_SCHEMA)

@@ -127,7 +127,7 @@ def reprocess_batches(spark: SparkSession, folder: str) -> DataFrame:
     _bronze_to_silver(spark, pos, gate, f"{root}/silver")
     ids = [r[0] for r in gate.select("batch_id").orderBy("batch_id").collect()][::3]
     table = f"{_unique_namespace('reprocess')}"
-    return _reprocess(spark, pos, rules, f"{root}/silver/sales_clean", ids, table)
+    return _reprocess(spark, pos, rules, f"{root}/silver/sales_clean", ids, table, f"{root}/_scratch")
 
 
 def preview_clean_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

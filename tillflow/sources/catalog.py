@@ -31,11 +31,11 @@ def publish_table(df: DataFrame, table: str, path: str) -> int:
     return spark.table(table).count()
 
 
-def load_table(spark: SparkSession, source: str, table: str, path: str) -> int:
+def load_table(spark: SparkSession, source: str, table: str, path: str, schema=None) -> int:
     """Copy every Parquet part under ``source`` into a catalog table, replacing its rows."""
     from tillflow.sources.parquet import read_parquet_parts
 
-    return publish_table(read_parquet_parts(spark, source), table, path)
+    return publish_table(read_parquet_parts(spark, source, schema), table, path)
 
 
 def publish_view(spark: SparkSession, view: str, select_sql: str) -> None:

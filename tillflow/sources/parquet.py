@@ -12,9 +12,15 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def read_parquet_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every ``*.parquet`` part under a folder as one table, ignoring other files."""
-    return spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(folder)
+def read_parquet_parts(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read every ``*.parquet`` part under a folder as one table, ignoring other files.
+
+    Partition folders (``key=value``) are discovered as columns.
+    """
+    reader = spark.read.option("pathGlobFilter", "*.parquet")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(folder)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:

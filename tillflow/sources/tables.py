@@ -31,6 +31,26 @@ POS_COLUMNS = [f.name for f in POS_ORDERS_SCHEMA.fields]
 
 CLEAN_COLUMNS = SOURCE_COLUMNS + ["total_value", "order_size", "batch_id"]
 
+CLEAN_SCHEMA = T.StructType(
+    SALES_SCHEMA.fields
+    + [
+        T.StructField("total_value", T.DoubleType()),
+        T.StructField("order_size", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+AGGREGATED_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("total_revenue", T.DoubleType()),
+        T.StructField("avg_price", T.DoubleType()),
+        T.StructField("total_quantity", T.LongType()),
+        T.StructField("order_count", T.LongType()),
+    ]
+)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

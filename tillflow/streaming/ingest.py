@@ -20,6 +20,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.functions.dates import parse_date_text, sql_parse_date_text, utc_day
 from tillflow.functions.money import cents, sql_sum_money
@@ -28,7 +29,7 @@ from tillflow.operators.quality import Rule, passing_rows, quality_gate
 from tillflow.plans.silver import SALES_CLEAN_CTES_SQL
 from tillflow.sources import fs
 from tillflow.sources.bronze import MANIFEST_SCHEMA, read_bronze
-from tillflow.sources.tables import CLEAN_COLUMNS
+from tillflow.sources.tables import CLEAN_COLUMNS, CLEAN_SCHEMA
 
 
 @dataclass
@@ -57,6 +58,26 @@ class StreamLayout:
 
 
 TOTALS_KEYS = ["city", "product"]
+TOTALS_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("revenue_cents", T.LongType()),
+        T.StructField("amount_sum", T.DecimalType(38, 6)),
+        T.StructField("amount_count", T.LongType()),
+        T.StructField("total_quantity", T.LongType()),
+        T.StructField("order_count", T.LongType()),
+    ]
+)
+DAILY_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("revenue_cents", T.LongType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("late_rows", T.LongType()),
+    ]
+)
 DAILY_KEYS = ["city", "order_date"]
 
 
@@ -73,7 +94,7 @@ def _previous_state(spark: SparkSession, path: str, epoch: int, empty: DataFrame
     """State of the latest epoch before ``epoch`` (empty before the first)."""
     if not fs.exists(spark, path):
         return empty
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(T.StructType(empty.schema.fields + [T.StructField("epoch", T.LongType())])).parquet(path)
     last = stored.where(F.col("epoch") < epoch).agg(F.max("epoch")).collect()[0][0]
     if last is None:
         return empty
@@ -106,6 +127,18 @@ def daily_partials(clean: DataFrame, allowed_lateness_days: int) -> DataFrame:
     )
 
 
+def _write_state(state: DataFrame, path: str, epoch: int) -> None:
+    """Store the state of one epoch; an empty state still leaves a readable, typed file."""
+    (
+        state.withColumn("epoch", F.lit(epoch).cast("long"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("epoch")
+        .parquet(path)
+    )
+
+
 def _merge(previous: DataFrame, partial: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = [c for c in partial.columns if c not in keys]
     both = previous.select(*partial.columns).unionByName(partial)
@@ -138,7 +171,7 @@ def ingest_batches(
             layout.rejected,
             "batch_id",
         )
-        stored_clean = spark.read.parquet(layout.silver).join(ids, "batch_id", "left_semi")
+        stored_clean = spark.read.schema(CLEAN_SCHEMA).parquet(layout.silver).join(ids, "batch_id", "left_semi")
         for path, partial, keys in (
             (layout.totals, totals_partials(stored_clean), TOTALS_KEYS),
             (
@@ -152,7 +185,7 @@ def ingest_batches(
         ):
             empty = spark.createDataFrame([], partial.schema)
             merged = _merge(_previous_state(spark, path, epoch, empty), partial, keys)
-            _overwrite_partitions(merged.withColumn("epoch", F.lit(epoch)), path, "epoch")
+            _write_state(merged, path, epoch)
 
     writer = manifests.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
     writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
@@ -162,15 +195,18 @@ def ingest_batches(
         raise RuntimeError(str(query.exception()))
 
 
-def latest_state(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
+def latest_state(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The state of the last completed epoch (empty if the stream saw nothing)."""
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])).parquet(path)
     last = stored.agg(F.max("epoch")).collect()[0][0]
     return stored.where(F.col("epoch") == last).drop("epoch")
 
 
 def city_product_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Running totals per (city, product), in the columns of the silver aggregate."""
-    state = latest_state(spark, layout.totals)
+    state = latest_state(spark, layout.totals, TOTALS_STATE_SCHEMA)
     return state.select(
         *TOTALS_KEYS,
         (F.col("revenue_cents") / 100.0).alias("total_revenue"),
@@ -182,7 +218,7 @@ def city_product_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 def daily_city_revenue(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Event-time revenue per (city, order_date) of rows that arrived in time, with late rows."""
-    state = latest_state(spark, layout.daily)
+    state = latest_state(spark, layout.daily, DAILY_STATE_SCHEMA)
     return state.select(
         "city",
         "order_date",
@@ -193,7 +229,7 @@ def daily_city_revenue(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return spark.read.parquet(layout.silver).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(layout.silver).select(*CLEAN_COLUMNS)
 
 
 # Reference formulation (DuckDB SQL) of the event-time daily revenue once drained.
