@@ -521,7 +521,9 @@ def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------
 
 def _stream(spark: SparkSession, folder: str, label: str):
-    """Land the batches in three waves, stream the first, stop, and restart to drain the rest."""
+    """Land the batches in three waves by landing time; after each wave the stream
+    is restarted from its checkpoint and takes the new batches, one manifest per
+    micro-batch."""
     from tillflow.streaming.ingest import StreamLayout, ingest_batches
 
     root = new_run_folder(spark, label)
@@ -530,6 +532,7 @@ def _stream(spark: SparkSession, folder: str, label: str):
     rules = _rules(spark, folder)
     cuts = pos.agg(F.percentile_approx("landed_at", [1 / 3, 2 / 3])).collect()[0][0]
     bounds = [None, *cuts, None]
+    layout = StreamLayout(f"{root}/stream")
     for lo, hi in zip(bounds, bounds[1:]):
         wave = pos
         if lo is not None:
@@ -537,9 +540,7 @@ def _stream(spark: SparkSession, folder: str, label: str):
         if hi is not None:
             wave = wave.where(F.col("landed_at") <= F.lit(hi))
         _land_bronze(spark, wave, store, f"{root}/_scratch")
-    layout = StreamLayout(f"{root}/stream")
-    ingest_batches(spark, store, rules, layout, max_files_per_trigger=1, once=True)
-    ingest_batches(spark, store, rules, layout, max_files_per_trigger=1)
+        ingest_batches(spark, store, rules, layout, max_files_per_trigger=1)
     return layout
 
 

@@ -152,9 +152,12 @@ def ingest_batches(
     layout: StreamLayout,
     allowed_lateness_days: int = 3,
     max_files_per_trigger: int | None = None,
-    once: bool = False,
 ) -> None:
-    """Run the ingest stream until the available manifests are processed (or one micro-batch)."""
+    """Run the ingest stream until every manifest available now is processed, then stop.
+
+    With ``max_files_per_trigger`` the manifests are taken in several
+    micro-batches. Rerunning with the same layout resumes from the checkpoint.
+    """
     reader = spark.readStream.schema(MANIFEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -188,7 +191,7 @@ def ingest_batches(
             _write_state(merged, path, epoch)
 
     writer = manifests.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
-    writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
+    writer = writer.trigger(availableNow=True)
     query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
