@@ -460,13 +460,11 @@ def _csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parse raw export lines by their file's header; store rows and quarantined lines as Parquet."""
-    from tillflow.sources.csv import parse_export_lines
+    from tillflow.sources.csv import ingest_export_lines
 
     root = new_run_folder(spark, "csv_ingest")
-    good, bad = parse_export_lines(_csv_lines(spark, folder))
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
-    good.write.mode("overwrite").parquet(f"{root}/rows")
-    return spark.read.parquet(f"{root}/rows")
+    rows, _ = ingest_export_lines(_csv_lines(spark, folder), root)
+    return rows
 
 
 def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,11 +475,11 @@ def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_file_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Gate each export file as one batch; land the rows of passing files in bronze."""
-    from tillflow.sources.csv import parse_export_lines
+    from tillflow.sources.csv import ingest_export_lines
 
     root = new_run_folder(spark, "csv_gate")
     lines = _csv_lines(spark, folder)
-    good, bad = parse_export_lines(lines)
+    good, bad = ingest_export_lines(lines, root)
     rules = _rules(spark, folder)
     gate = _quality_gate(good, rules, ["file_name"])
     malformed = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("malformed_lines"))

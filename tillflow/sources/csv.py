@@ -80,8 +80,9 @@ STANDARD_HEADER = "order_id,customer_id,product,city,amount,quantity,order_date"
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# A comma is a separator when an even number of quotes follows it.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field (quoted, with doubled inner quotes, or unquoted) and its separator.
+# Matching fields one after another keeps the parse linear in the line length.
+_FIELD = r'("[^"]*(?:""[^"]*)*"|[^,]*)(?:,|$)'
 _BOM = "\ufeff"
 
 
@@ -91,12 +92,18 @@ def strip_cr(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Split at commas outside double quotes; unquote quoted fields and undouble inner quotes."""
-    fields = F.split(line, _SPLIT, -1)
+    """Split at commas outside double quotes; unquote quoted fields and undouble inner quotes.
+
+    A scan for fields also matches an empty field at the very end of a line
+    whose last field is not empty; that extra match is dropped.
+    """
+    found = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    extra = (F.length(line) > 0) & ~line.endswith(",")
+    fields = F.when(extra, F.slice(found, 1, F.size(found) - 1)).otherwise(found)
     return F.transform(
         fields,
         lambda f: F.when(
-            f.rlike('^".*"$') & (F.length(f) >= 2),
+            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
@@ -114,14 +121,19 @@ def header_layout(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw export lines by each file's header.
+def check_export_lines(lines: DataFrame) -> DataFrame:
+    """Parse raw export lines by each file's header, without dropping any line.
 
-    Returns (rows, malformed): one typed row per well-formed data line
-    (file_name, line_no and the seven source columns, order_date as text),
-    and one row per malformed data line with its text and reason. Empty
-    lines are skipped. The header table holds one row per file.
+    One row per non-empty data line: file_name, line_no, line, the seven
+    source columns typed (order_date as text) and ``reasons``, the sorted
+    names of what makes the line malformed (empty when well formed). The
+    header table holds one row per file. A single large input file is spread
+    over all cores before parsing, which is the expensive step.
     """
+    spark = lines.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        lines = lines.repartition(parallelism)
     headers = header_layout(lines).select(
         "file_name", split_fields(F.col("column_order")).alias("_header")
     )
@@ -143,30 +155,57 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         problems[f"bad_{c}"] = v.isNotNull() & (~v.rlike(_INTEGER) | v.try_cast("long").isNull())
     problems["bad_amount"] = values["amount"].isNotNull() & ~values["amount"].rlike(_DECIMAL)
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(problems.items())]))
-    checked = parsed.select(
-        "file_name",
-        "line_no",
-        "line",
-        reasons.alias("_reasons"),
-        *[values[c].alias(f"_v_{c}") for c in SOURCE_COLUMNS],
-    )
-    good = checked.where(F.size("_reasons") == 0).select(
+    return parsed.select(
         "file_name",
         F.col("line_no").cast("long").alias("line_no"),
-        F.col("_v_order_id").cast("long").alias("order_id"),
-        F.col("_v_customer_id").cast("long").alias("customer_id"),
-        F.col("_v_product").alias("product"),
-        F.col("_v_city").alias("city"),
-        F.col("_v_amount").cast("double").alias("amount"),
-        F.col("_v_quantity").cast("long").alias("quantity"),
-        F.col("_v_order_date").alias("order_date"),
+        "line",
+        values["order_id"].try_cast("long").alias("order_id"),
+        values["customer_id"].try_cast("long").alias("customer_id"),
+        values["product"].alias("product"),
+        values["city"].alias("city"),
+        values["amount"].try_cast("double").alias("amount"),
+        values["quantity"].try_cast("long").alias("quantity"),
+        values["order_date"].alias("order_date"),
+        reasons.alias("reasons"),
     )
-    bad = checked.where(F.size("_reasons") > 0).select(
-        "file_name", "line_no", "line", F.array_join("_reasons", ",").alias("reason")
+
+
+PARSED_COLUMNS = ["file_name", "line_no", *SOURCE_COLUMNS]
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Well-formed rows and malformed lines (file_name, line_no, line, reason) of checked lines."""
+    good = checked.where(F.size("reasons") == 0).select(*PARSED_COLUMNS)
+    bad = checked.where(F.size("reasons") > 0).select(
+        "file_name", "line_no", "line", F.array_join("reasons", ",").alias("reason")
     )
     return good, bad
 
 
+def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw export lines: (well-formed typed rows, malformed lines with reasons).
+
+    Both results are lazy views of one parse; for large inputs use
+    :func:`ingest_export_lines`, which parses once and stores the result.
+    """
+    return split_checked(check_export_lines(lines))
+
+
+def ingest_export_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse raw export lines once, store them as Parquet, return (rows, quarantine).
+
+    Every line is written once under ``out/lines``, partitioned by whether it
+    is well formed, so the rows and the quarantined lines are two partitions
+    of one write and the parse is not repeated for each output.
+    """
+    checked = check_export_lines(lines).withColumn("well_formed", F.size("reasons") == 0)
+    checked.write.mode("overwrite").partitionBy("well_formed").parquet(f"{out}/lines")
+    stored = lines.sparkSession.read.schema(
+        T.StructType(checked.schema.fields)
+    ).parquet(f"{out}/lines")
+    return split_checked(stored)
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per file: header layout, BOM and CRLF flags, standard order, data and blank line counts."""
     layout = header_layout(lines)
