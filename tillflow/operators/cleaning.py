@@ -77,3 +77,9 @@ SELECT city, product,
        count(order_id) AS order_count
 FROM c GROUP BY city, product
 """
+
+# Reference formulation of keep_positive over the landed orders (DuckDB SQL).
+FILTER_POSITIVE_SQL = """
+SELECT * FROM pos_orders
+WHERE amount > 0 AND NOT isnan(amount) AND quantity > 0
+"""

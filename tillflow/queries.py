@@ -559,3 +559,52 @@ def stream_daily_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
     from tillflow.streaming.ingest import daily_city_revenue
 
     return daily_city_revenue(spark, _stream(spark, folder, "stream_daily"))
+
+
+# --- storage building blocks -----------------------------------------------
+
+def csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the landed orders as CSV, convert the CSV to Parquet, and read the Parquet back."""
+    from tillflow.sources.csv import read_csv, write_csv
+    from tillflow.sources.parquet import read_parquet, write_parquet
+    from tillflow.sources.tables import POS_ORDERS_SCHEMA
+
+    root = new_run_folder(spark, "csv_to_parquet")
+    write_csv(read_pos_orders(spark, folder), f"{root}/csv")
+    write_parquet(read_csv(spark, f"{root}/csv", POS_ORDERS_SCHEMA), f"{root}/parquet")
+    return read_parquet(spark, f"{root}/parquet")
+
+
+def parquet_glob_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the orders by batch, then read every Parquet part under the store as one table."""
+    from tillflow.sources.parquet import read_parquet_parts
+
+    root = new_run_folder(spark, "glob_scan")
+    _land_bronze(spark, read_pos_orders(spark, folder), f"{root}/bronze", f"{root}/_scratch")
+    from tillflow.sources.tables import POS_COLUMNS, POS_ORDERS_SCHEMA
+
+    return read_parquet_parts(spark, f"{root}/bronze/data", POS_ORDERS_SCHEMA).select(*POS_COLUMNS)
+
+
+def truncate_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed orders into a catalog table twice; the second load replaces the first."""
+    from tillflow.sources.catalog import ensure_namespace, load_table, publish_table
+
+    root = new_run_folder(spark, "truncate_load")
+    ns = _unique_namespace("raw")
+    ensure_namespace(spark, ns, f"{root}/{ns}.db")
+    publish_table(read_pos_orders(spark, folder).where(F.col("batch_id") % 2 == 0), f"{ns}.pos_orders", f"{root}/t")
+    n = load_table(spark, f"{folder.rstrip('/')}/pos_orders.parquet", f"{ns}.pos_orders", f"{root}/t")
+    return spark.createDataFrame([("pos_orders", n)], "table_name string, row_count bigint")
+
+
+def filter_positive(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows whose amount and quantity are both above zero (NULL or NaN drops the row)."""
+    from tillflow.operators.cleaning import keep_positive
+
+    return keep_positive(read_pos_orders(spark, folder))
+
+
+def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct city texts of the landed rows, NULL included, with their rows."""
+    return read_pos_orders(spark, folder).groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
