@@ -6,6 +6,7 @@ appended or rebuilt without touching the others.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from typing import Sequence
@@ -20,6 +21,8 @@ from tillflow.session import materialize
 from tillflow.sources import fs
 from tillflow.sources.tables import AGGREGATED_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class SilverResult:
@@ -55,12 +58,19 @@ def bronze_to_silver(
     aggregated = aggregate_sales(stored)
     aggregated.write.mode("overwrite").parquet(f"{silver}/sales_aggregated")
     agg_stored = spark.read.schema(AGGREGATED_SCHEMA).parquet(f"{silver}/sales_aggregated")
-    return SilverResult(
+    result = SilverResult(
         aggregated=agg_stored,
         read_rows=int(read_obs.get.get("rows", 0)),
         clean_rows=int(clean_obs.get.get("rows", 0)),
         aggregated_rows=agg_stored.count(),
     )
+    _log.info(
+        "silver written: %d rows of passing batches read, %d clean rows written, %d aggregate rows written",
+        result.read_rows,
+        result.clean_rows,
+        result.aggregated_rows,
+    )
+    return result
 
 
 def incremental_load(

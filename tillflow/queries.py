@@ -8,8 +8,8 @@ under a fresh folder below the session's shared scratch root.
 
 from __future__ import annotations
 
+import logging
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +19,7 @@ from tillflow.operators import audit, customers, models, reports, robust, sketch
 from tillflow.operators.cleaning import aggregate_sales as _aggregate_sales
 from tillflow.operators.cleaning import clean_transactions as _clean_transactions
 from tillflow.operators.current import current_orders, latest_versions
-from tillflow.operators.dimensional import (
-    city_dimension,
-    customer_keys,
-    date_dimension,
-    fact_sales as _fact_sales,
-    product_dimension,
-    referential_integrity,
-)
+from tillflow.operators.dimensional import customer_keys, referential_integrity
 from tillflow.operators.quality import (
     batch_rules,
     null_counts,
@@ -39,13 +32,14 @@ from tillflow.operators.quality import (
 from tillflow.plans.medallion import MedallionLayout, RunStopped, medallion_run as _medallion_run
 from tillflow.plans.silver import bronze_to_silver as _bronze_to_silver
 from tillflow.plans.silver import gate_report, incremental_load, reprocess_batches as _reprocess
-from tillflow.plans.star import staged_frame
 from tillflow.plans.warehouse import load_warehouse as _load_warehouse
 from tillflow.session import new_run_folder
 from tillflow.sources.bronze import land_bronze as _land_bronze
 from tillflow.sources.bronze import read_bronze
 from tillflow.sources.tables import read_city_list, read_pos_orders, read_product_list
 
+_log = logging.getLogger(__name__)
+
 
 def _rules(spark: SparkSession, folder: str):
     return batch_rules(read_city_list(spark, folder), read_product_list(spark, folder))
@@ -132,12 +126,14 @@ def reprocess_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_clean_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first n cleaned passing rows by order_id, then batch_id, with their position."""
+    from pyspark.sql import Window
+
     clean = _sales_clean(spark, folder)
     order = [F.asc_nulls_first("order_id"), F.asc_nulls_first("batch_id")]
     top = clean.orderBy(*order).limit(n)
-    from pyspark.sql import Window
-
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *clean.columns)
+    preview = top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *clean.columns)
+    _log.info("preview columns: %s", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in preview.schema.fields))
+    return preview
 
 
 # --- quality ---------------------------------------------------------------
@@ -148,15 +144,19 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass or hold back each batch whole."""
-    return _quality_gate(read_pos_orders(spark, folder), _rules(spark, folder))
+    """Pass or hold back each batch whole; the gate report is stored."""
+    pos = read_pos_orders(spark, folder)
+    return gate_report(pos, _rules(spark, folder), f"{new_run_folder(spark, 'gate')}/gate")
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed row breaking a batch rule or holding unreadable date text, with reasons."""
+    from tillflow.session import materialize
+
     pos = read_pos_orders(spark, folder)
     bad_date = F.col("order_date").isNotNull() & parse_date_text("order_date").isNull()
-    return quarantine(pos, _rules(spark, folder), extra={"order_date_invalid": bad_date})
+    rows = quarantine(pos, _rules(spark, folder), extra={"order_date_invalid": bad_date})
+    return materialize(rows, f"{new_run_folder(spark, 'quarantine')}/quarantine")
 
 
 def check_not_null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,21 +200,29 @@ def gate_failures_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- star schema ---------------------------------------------------------
 
+def _star_object(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    layout, _ = _run_medallion(spark, folder, name)
+    return spark.table(f"{layout.gold_namespace}.{name}")
+
+
 def stg_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging model over the cleaned passing rows."""
-    return staged_frame(_sales_clean(spark, folder))
+    """The published staging view over the loaded sales_clean table."""
+    return _star_object(spark, folder, "stg_sales")
 
 
 def dim_city(spark: SparkSession, folder: str) -> DataFrame:
-    return city_dimension(stg_sales(spark, folder), new_run_folder(spark, "dim_city"))
+    """The stored city dimension of a full run."""
+    return _star_object(spark, folder, "dim_city")
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return product_dimension(stg_sales(spark, folder), new_run_folder(spark, "dim_product"))
+    """The stored product dimension of a full run."""
+    return _star_object(spark, folder, "dim_product")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return date_dimension(stg_sales(spark, folder), new_run_folder(spark, "dim_date"))
+    """The stored date dimension of a full run."""
+    return _star_object(spark, folder, "dim_date")
 
 
 def _medallion(spark: SparkSession, label: str, stop_after: str | None = None):
@@ -323,7 +331,17 @@ def customer_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 # --- current-order reports ---------------------------------------------------
 
 def upsert_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return current(spark, folder)
+    """Merge the batches into a stored current-state table in two waves by landing time,
+    then merge everything again (which changes nothing); return the current orders."""
+    from tillflow.plans.current_state import merge_batches
+
+    store = new_run_folder(spark, "current_state")
+    pos = read_pos_orders(spark, folder)
+    rules = _rules(spark, folder)
+    cut = pos.agg(F.percentile_approx("landed_at", 0.5)).collect()[0][0]
+    merge_batches(spark, pos.where(F.col("landed_at") <= F.lit(cut)), rules, store)
+    merge_batches(spark, pos, rules, store)
+    return merge_batches(spark, pos, rules, store)
 
 
 def revenue_by_city_month(spark: SparkSession, folder: str) -> DataFrame:

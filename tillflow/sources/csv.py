@@ -11,7 +11,6 @@ string functions, so the parsing runs in the JVM and is spread over all tasks.
 
 from __future__ import annotations
 
-from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
