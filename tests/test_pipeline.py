@@ -103,3 +103,22 @@ def test_stream_restart_is_exactly_once(spark, scratch):
     # Order 1's re-send is dated 2025-12-01 and landed 2026-01-20: late.
     assert daily[("VELMORA", "2025-12-01")].late_rows == 1 and daily[("VELMORA", "2025-12-01")].orders == 0
     assert daily[("VELMORA", "2026-01-01")].revenue == 200.5
+
+
+def test_current_state_merges_are_order_free(spark, scratch):
+    from tillflow.operators.current import current_orders, latest_versions
+    from tillflow.operators.quality import passing_rows, quality_gate
+    from tillflow.plans.current_state import merge_batches
+
+    pos = pos_frame(spark, ROWS)
+    r = rules(spark)
+    store = f"{scratch}/state"
+    merge_batches(spark, pos.where("batch_id = 1"), r, store)
+    merge_batches(spark, pos.where("batch_id <= 3"), r, store)
+    merge_batches(spark, pos, r, store)
+    final = bag(merge_batches(spark, pos, r, store).collect())
+    at_once = current_orders(latest_versions(passing_rows(pos, quality_gate(pos, r))))
+    assert final == bag(at_once.collect())
+    by_id = {row[0]: row for row in final}
+    # Order 1 was re-sent in batch 4 with an older order date: the latest version wins.
+    assert str(by_id[1][6]) == "2025-12-01" and by_id[1][-1] == 2
