@@ -33,12 +33,14 @@ def generate_sales(
     customers: int = 1000,
     start: str = "2026-01-01",
     days: int = 181,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per order_id 1..n, each column drawn uniformly and independently.
 
     product from the product list, city from the city list, amount uniform in
     the product's listed price range at 2 places, customer_id in 1..customers,
     quantity in 1..5 and order_date over ``days`` days from ``start``.
+    ``partitions`` only changes how the work is split, never the rows.
     """
     products = _values(product_list, ["product_name", "price_low", "price_high"])
     cities = [c for (c,) in _values(city_list, ["city_name"])]
@@ -50,7 +52,7 @@ def generate_sales(
         ]
     )
     city_arr = F.array(*[F.lit(c) for c in cities])
-    base = spark.range(1, n + 1).select(
+    base = spark.range(1, n + 1, numPartitions=partitions).select(
         ids,
         F.element_at(product_arr, draw_index(seed, "product", ids, len(products)) + 1).alias("_p"),
     )
