@@ -164,8 +164,10 @@ def ingest_batches(
     manifests = reader.parquet(f"{store}/_manifests")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        ids = batch.select("batch_id").distinct()
-        rows = read_bronze(spark, store).join(ids, "batch_id", "left_semi")
+        # A micro-batch names a bounded number of landed batches (its manifest
+        # rows); listing them lets the bronze scan prune to their partitions.
+        batch_ids = sorted({r[0] for r in batch.select("batch_id").distinct().collect()})
+        rows = read_bronze(spark, store).where(F.col("batch_id").isin(batch_ids))
         gate = quality_gate(rows, rules)
         clean = clean_transactions(passing_rows(rows, gate)).select(*CLEAN_COLUMNS)
         _overwrite_partitions(clean, layout.silver, "batch_id")
@@ -174,7 +176,9 @@ def ingest_batches(
             layout.rejected,
             "batch_id",
         )
-        stored_clean = spark.read.schema(CLEAN_SCHEMA).parquet(layout.silver).join(ids, "batch_id", "left_semi")
+        stored_clean = (
+            spark.read.schema(CLEAN_SCHEMA).parquet(layout.silver).where(F.col("batch_id").isin(batch_ids))
+        )
         for path, partial, keys in (
             (layout.totals, totals_partials(stored_clean), TOTALS_KEYS),
             (
