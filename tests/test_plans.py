@@ -23,13 +23,15 @@ def test_cleaning_filters_reach_the_scan(spark):
 
 def test_core_jobs_stay_in_the_jvm(spark):
     folder = data_dir("sf0.001")
-    for job in (q.aggregate_sales, q.quality_gate, q.upsert_latest_orders, q.revenue_by_city_month, q.quarantine_bad_rows):
+    for job in (q.aggregate_sales, q.quality_report, q.current, q.revenue_by_city_month, q.correction_audit):
         text = plan(job(spark, folder))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, job.__name__
 
 
 def test_latest_versions_aggregate_partially(spark):
-    text = plan(q.upsert_latest_orders(spark, data_dir("sf0.001")))
+    from tillflow.operators.current import latest_versions
+
+    text = plan(latest_versions(read_pos_orders(spark, data_dir("sf0.001"))))
     assert "partial_max_by" in text
     assert "Window" not in text
 

@@ -124,3 +124,15 @@ def test_repeated_values_per_scope(spark):
     assert (per_batch[2].repeated_values, per_batch[2].repeated_rows) == (0, 0)
     whole = repeated_value_counts(df, "order_id", []).collect()[0]
     assert (whole.repeated_values, whole.repeated_rows) == (2, 4)
+
+
+def test_enforce_rejects_a_failing_table_whole(spark):
+    import pytest
+
+    from tillflow.operators.quality import GateFailed, enforce
+
+    rules = batch_rules(*lists(spark))
+    clean = pos_frame(spark, ROWS[:2])
+    assert enforce(clean, rules) is clean
+    with pytest.raises(GateFailed, match="order_id_unique"):
+        enforce(pos_frame(spark, ROWS), rules)

@@ -9,7 +9,7 @@ from tillflow.functions.dates import parse_date_text, sql_parse_date_text, utc_d
 from tillflow.functions.money import cents, line_total, present, sql_round2, sum_money
 from tillflow.functions.text import match_key
 from tillflow.operators.quality import BATCH_RULE_NAMES, GATE_CTES_SQL, reasons_column, with_unique_flag
-from tillflow.operators.reports import bounded
+from tillflow.operators.joins import bounded
 from tillflow.sources.tables import SOURCE_COLUMNS
 
 VERSION_COLUMNS = [c for c in SOURCE_COLUMNS if c != "order_id"]

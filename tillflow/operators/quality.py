@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.dates import sql_parse_date_text
+from tillflow.operators.joins import bounded
 
 # Largest accepted-value list that is inlined into the plan as a literal set.
 # Longer lists are matched with a join instead.
@@ -231,17 +232,39 @@ def quality_gate(df: DataFrame, rules: Sequence[Rule], batch_cols: Sequence[str]
     )
 
 
+# Most passing batches whose ids are broadcast to the row filter; beyond
+# that the filter is a shuffled semi join.
+MAX_BROADCAST_BATCHES = 1_000_000
+
+
 def passing_rows(df: DataFrame, gate: DataFrame, batch_cols: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Rows of the batches the gate passed; held-back batches contribute nothing.
 
     The gate holds one row per batch, so the semi join's build side grows with
-    the batch count, not the row count; adaptive execution broadcasts it when
-    its measured size allows.
+    the batch count, not the row count. It is broadcast after its size is
+    checked, so a batch holding a large share of the rows is never shuffled
+    into one task.
     """
-    passed = gate.where(F.col("passed")).select(*batch_cols)
+    passed = bounded(gate.where(F.col("passed")).select(*batch_cols), MAX_BROADCAST_BATCHES)
     return df.join(passed, list(batch_cols), "left_semi")
 
 
+class GateFailed(ValueError):
+    """Raised by :func:`enforce` when a rule fails on the checked table."""
+
+
+def enforce(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Check the whole table as one batch; raise if any rule fails, else return it unchanged.
+
+    Only the one-row-per-rule report reaches the driver.
+    """
+    report = quality_report(df, rules, batch_cols=())
+    failing = [(r.rule, r.failed_count) for r in report.where(~F.col("passed")).collect()]
+    if failing:
+        raise GateFailed("rules failed: " + ", ".join(f"{name} ({n} rows)" for name, n in failing))
+    return df
+
+
 def with_unique_flag(df: DataFrame, column: str, scope: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: the row's non-NULL ``column`` value occurs more than once in its scope.
 

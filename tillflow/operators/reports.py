@@ -23,16 +23,11 @@ from tillflow.functions.money import (
     sum_money,
 )
 from tillflow.operators.current import CURRENT_CTES_SQL
+from tillflow.operators.joins import bounded
 
 WALK_IN_CUSTOMER = 1000
 
 
-def bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast-hint a reference table after checking it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def revenue_by_city_month(cur: DataFrame) -> DataFrame:
     """Revenue, units, orders and distinct customers per city and calendar month."""
     return cur.groupBy(
@@ -73,6 +68,16 @@ def product_monthly_price(cur: DataFrame) -> DataFrame:
     )
 
 
+def preview_rows(df: DataFrame, n: int, order: list) -> DataFrame:
+    """The first n rows in a repeatable order, numbered 1..n in ``position``.
+
+    A top-n (each partition keeps its first n before the merge), not a sort
+    of the whole table.
+    """
+    top = df.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *df.columns)
+
+
 def top_customers_by_revenue(cur: DataFrame, k: int = 20) -> DataFrame:
     """The k customers with the highest revenue, ties by customer_id; one row per rank.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.current import CURRENT_CTES_SQL
 from tillflow.operators.dimensional import dense_keys
-from tillflow.operators.reports import bounded
+from tillflow.operators.joins import bounded
 
 
 def exact_median(df: DataFrame, group: str, value: str, scratch: str) -> DataFrame:

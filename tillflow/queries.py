@@ -126,12 +126,8 @@ def reprocess_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_clean_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first n cleaned passing rows by order_id, then batch_id, with their position."""
-    from pyspark.sql import Window
-
     clean = _sales_clean(spark, folder)
-    order = [F.asc_nulls_first("order_id"), F.asc_nulls_first("batch_id")]
-    top = clean.orderBy(*order).limit(n)
-    preview = top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *clean.columns)
+    preview = reports.preview_rows(clean, n, [F.asc_nulls_first("order_id"), F.asc_nulls_first("batch_id")])
     _log.info("preview columns: %s", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in preview.schema.fields))
     return preview
 
