@@ -1,4 +1,4 @@
-"""Compare jobs with their DuckDB reference formulations on the smallest scale."""
+"""Compare jobs with their DuckDB SQL formulations on the smallest scale."""
 
 import duckdb
 import pytest
@@ -42,7 +42,7 @@ def duck():
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, name):
+def test_matches_duckdb_sql(spark, duck, name):
     job, sql = CASES[name]
     got = bag(job(spark, data_dir("sf0.001")).collect())
     want = bag(duck.sql(sql).fetchall())

@@ -232,7 +232,7 @@ def fact_aggregate_reconciliation(
     )
 
 
-# Reference formulations (DuckDB SQL) over the landed orders.
+# DuckDB SQL formulations over the landed orders.
 PARSE_ORDER_DATES_SQL = f"""
 SELECT order_date AS order_date_text, {sql_parse_date_text('order_date')} AS parsed, count(*) AS rows
 FROM pos_orders WHERE order_date IS NOT NULL GROUP BY order_date

@@ -57,7 +57,7 @@ def aggregate_sales(clean: DataFrame, keys: Sequence[str] = ("city", "product"))
     )
 
 
-# Reference formulation of clean_transactions over the landed orders (DuckDB SQL).
+# DuckDB SQL formulation of clean_transactions over the landed orders.
 CLEAN_TRANSACTIONS_SQL = f"""
 SELECT order_id, customer_id, product, upper(city) AS city, amount, quantity, order_date,
        {sql_round2('amount * quantity')} AS total_value,
@@ -67,7 +67,7 @@ FROM pos_orders
 WHERE amount > 0 AND NOT isnan(amount) AND quantity > 0
 """
 
-# Reference formulation of aggregate_sales over all cleaned landed rows (DuckDB SQL).
+# DuckDB SQL formulation of aggregate_sales over all cleaned landed rows.
 AGGREGATE_SALES_SQL = f"""
 WITH c AS ({CLEAN_TRANSACTIONS_SQL})
 SELECT city, product,
@@ -78,7 +78,7 @@ SELECT city, product,
 FROM c GROUP BY city, product
 """
 
-# Reference formulation of keep_positive over the landed orders (DuckDB SQL).
+# DuckDB SQL formulation of keep_positive over the landed orders.
 FILTER_POSITIVE_SQL = """
 SELECT * FROM pos_orders
 WHERE amount > 0 AND NOT isnan(amount) AND quantity > 0

@@ -78,7 +78,7 @@ def merge_latest(state: DataFrame, new_rows: DataFrame) -> DataFrame:
     return merged.select("order_id", *[F.col(f"_v.{c}").alias(c) for c in payload], "versions")
 
 
-# Reference formulation (DuckDB SQL) of the current orders, as common table
+# DuckDB SQL formulation of the current orders, as common table
 # expressions after the gate: passing rows, latest versions, typed current rows.
 CURRENT_CTES_SQL = (
     GATE_CTES_SQL

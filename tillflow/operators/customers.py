@@ -148,7 +148,7 @@ def customer_order_gaps(cur: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
     )
 
 
-# Reference formulations (DuckDB SQL) over the current orders.
+# DuckDB SQL formulations over the current orders.
 _CUR = "WITH " + CURRENT_CTES_SQL
 
 CUSTOMER_SUMMARY_SQL = _CUR + f"""

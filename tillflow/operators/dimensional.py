@@ -185,7 +185,7 @@ def customer_keys(rows: DataFrame, scratch: str) -> DataFrame:
     )
 
 
-# Reference formulation (DuckDB SQL) of the customer keys over the landed orders.
+# DuckDB SQL formulation of the customer keys over the landed orders.
 CUSTOMER_KEYS_SQL = """
 SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key, rows, first_landed_at
 FROM (SELECT customer_id, count(*) AS rows, min(landed_at) AS first_landed_at

@@ -120,7 +120,7 @@ def forecast_next_week(daily: DataFrame, horizon: int = 7, origin: str = "2026-0
     )
 
 
-# Reference formulation (DuckDB SQL) of the daily revenue trend per city.
+# DuckDB SQL formulation of the daily revenue trend per city.
 DAILY_REVENUE_TREND_SQL = (
     "WITH "
     + CURRENT_CTES_SQL

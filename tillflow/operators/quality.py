@@ -97,7 +97,7 @@ class Unique(Rule):
 
 
 def in_list(name: str, column: str, list_df: DataFrame, list_column: str) -> InSet:
-    """An :class:`InSet` rule over the values of a reference table's column.
+    """An :class:`InSet` rule over the values of a lookup table's column.
 
     The list is inlined as a literal set when its size is within
     ``MAX_INLINE_VALUES`` (checked here); otherwise it is kept as a table and
@@ -400,7 +400,7 @@ def model_test_report(tables: dict[str, DataFrame], tests: Sequence[ModelTest])
     return report.withColumn("passed", F.col("failures") == 0)
 
 
-# Reference formulation (DuckDB SQL) of the seven batch rules over pos_orders,
+# DuckDB SQL formulation of the seven batch rules over pos_orders,
 # as common table expressions: per-row flags, per-batch sums and the gate.
 BATCH_RULE_NAMES = [
     "order_id_not_null", "order_id_unique", "amount_not_null", "amount_positive",
@@ -447,7 +447,7 @@ QUALITY_REPORT_SQL = "WITH " + GATE_CTES_SQL + "\nUNION ALL\n".join(
     for n, c in zip(BATCH_RULE_NAMES, BATCH_RULE_COLUMNS)
 )
 
-# Reference formulation of the quarantine: failing rows with their sorted reasons.
+# DuckDB SQL formulation of the quarantine: failing rows with their sorted reasons.
 QUARANTINE_SQL = (
     "WITH "
     + GATE_CTES_SQL
@@ -470,7 +470,7 @@ WHERE len(reasons) > 0
 """
 )
 
-# Reference formulation of the missing-value counts over the nine landed columns.
+# DuckDB SQL formulation of the missing-value counts over the nine landed columns.
 NULL_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) AS row_count, "
     f"count(*) - count({c}) {'+ count(*) FILTER (WHERE isnan(amount))' if c == 'amount' else ''} AS null_count, "
@@ -479,7 +479,7 @@ NULL_COUNTS_SQL = "\nUNION ALL\n".join(
     for c in ["order_id", "customer_id", "product", "city", "amount", "quantity", "order_date", "batch_id", "landed_at"]
 )
 
-# Reference formulation of the repeated order id counts, per batch and overall.
+# DuckDB SQL formulation of the repeated order id counts, per batch and overall.
 UNIQUE_ORDER_ID_SQL = """
 WITH per_batch AS (SELECT batch_id, order_id, count(*) AS n FROM pos_orders GROUP BY batch_id, order_id),
      whole AS (SELECT order_id, count(*) AS n FROM pos_orders GROUP BY order_id)

@@ -331,7 +331,7 @@ def product_city_matrix(cur: DataFrame, city_list: DataFrame) -> DataFrame:
     )
 
 
-# Reference formulations (DuckDB SQL) over the current orders.
+# DuckDB SQL formulations over the current orders.
 _CUR = "WITH " + CURRENT_CTES_SQL
 
 REVENUE_BY_CITY_MONTH_SQL = _CUR + f"""

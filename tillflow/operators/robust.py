@@ -49,7 +49,7 @@ def price_outliers(cur: DataFrame, scratch: str, threshold: float = 5.0) -> Data
     )
 
 
-# Reference formulation (DuckDB SQL) of the robust price outliers.
+# DuckDB SQL formulation of the robust price outliers.
 PRICE_OUTLIERS_SQL = (
     "WITH "
     + CURRENT_CTES_SQL

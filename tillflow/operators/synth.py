@@ -20,7 +20,7 @@ MAX_LIST = 10_000
 def _values(df: DataFrame, columns: list[str]) -> list[tuple]:
     rows = df.select(*columns).distinct().limit(MAX_LIST + 1).collect()
     if len(rows) > MAX_LIST:
-        raise ValueError("reference list too long to embed in the generator")
+        raise ValueError("accepted list too long to embed in the generator")
     return sorted(tuple(r) for r in rows)
 
 

@@ -156,7 +156,7 @@ MEDALLION_SCHEMA = T.StructType(
 )
 
 
-# Reference formulation (DuckDB SQL) of the per-batch outcome of a full run.
+# DuckDB SQL formulation of the per-batch outcome of a full run.
 MEDALLION_RUN_SQL = (
     "WITH "
     + SALES_CLEAN_CTES_SQL
@@ -167,7 +167,7 @@ FROM gate g
 """
 )
 
-# Reference formulation of the loaded row counts of the warehouse tables.
+# DuckDB SQL formulation of the loaded row counts of the warehouse tables.
 LOAD_WAREHOUSE_SQL = (
     "WITH "
     + SALES_CLEAN_CTES_SQL

@@ -158,7 +158,7 @@ def reprocess_batches(
     return read_sales_clean(spark, clean_path)
 
 
-# Reference formulation (DuckDB SQL): sales_clean, the cleaned rows of passing batches.
+# DuckDB SQL formulation: sales_clean, the cleaned rows of passing batches.
 SALES_CLEAN_CTES_SQL = (
     GATE_CTES_SQL
     + """,
@@ -170,7 +170,7 @@ sales_clean AS ("""
 
 SALES_CLEAN_SQL = "WITH " + SALES_CLEAN_CTES_SQL + "SELECT * FROM sales_clean"
 
-# Reference formulation of sales_aggregated over sales_clean.
+# DuckDB SQL formulation of sales_aggregated over sales_clean.
 SALES_AGGREGATED_SQL = (
     "WITH "
     + SALES_CLEAN_CTES_SQL

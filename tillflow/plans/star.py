@@ -102,7 +102,7 @@ def build_star_schema(
     return StarResult(report=report, row_counts=counts, passed=passed)
 
 
-# Reference formulations (DuckDB SQL) of the star schema built from sales_clean.
+# DuckDB SQL formulations of the star schema built from sales_clean.
 _STAR_CTES_SQL = (
     SALES_CLEAN_CTES_SQL
     + """,

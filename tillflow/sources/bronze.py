@@ -90,7 +90,7 @@ def land_bronze(spark: SparkSession, rows: DataFrame, store: str, scratch: str)
     return decision
 
 
-# Reference formulation (DuckDB SQL) of a first landing into an empty store.
+# DuckDB SQL formulation of a first landing into an empty store.
 LAND_BRONZE_SQL = """
 SELECT batch_id, min(landed_at) AS landed_at, count(*) AS row_count, true AS newly_landed
 FROM pos_orders GROUP BY batch_id

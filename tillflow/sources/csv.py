@@ -232,5 +232,5 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference formulation (DuckDB SQL) of a lossless CSV round trip: the landed rows themselves.
+# DuckDB SQL formulation of a lossless CSV round trip: the landed rows themselves.
 CSV_ROUND_TRIP_SQL = "SELECT * FROM pos_orders"

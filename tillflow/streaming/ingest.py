@@ -239,7 +239,7 @@ def silver_rows(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(layout.silver).select(*CLEAN_COLUMNS)
 
 
-# Reference formulation (DuckDB SQL) of the event-time daily revenue once drained.
+# DuckDB SQL formulation of the event-time daily revenue once drained.
 DAILY_CITY_REVENUE_SQL = (
     "WITH "
     + SALES_CLEAN_CTES_SQL
