@@ -7,7 +7,8 @@ the new rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def quote(name: str) -> str:
@@ -23,12 +24,19 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 def publish_table(df: DataFrame, table: str, path: str) -> int:
     """Store ``df`` as an external catalog table at ``path``, replacing it in full.
 
-    Returns the row count of the stored table, read from the stored copy.
+    Returns the number of rows written, observed during the write itself
+    rather than by scanning the table again.
     """
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
-    spark = df.sparkSession
-    spark.catalog.refreshTable(table)
-    return spark.table(table).count()
+    written = Observation(f"rows written to {table}")
+    (
+        df.observe(written, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .format("parquet")
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    df.sparkSession.catalog.refreshTable(table)
+    return int(written.get.get("rows", 0))
 
 
 def load_table(spark: SparkSession, source: str, table: str, path: str, schema=None) -> int:
