@@ -122,3 +122,19 @@ def test_current_state_merges_are_order_free(spark, scratch):
     by_id = {row[0]: row for row in final}
     # Order 1 was re-sent in batch 4 with an older order date: the latest version wins.
     assert str(by_id[1][6]) == "2025-12-01" and by_id[1][-1] == 2
+
+
+def test_stage_error_stops_the_run(spark, scratch):
+    import pytest
+
+    from tillflow.plans.medallion import StageFailed
+    from tillflow.sources import fs
+
+    # A passing batch whose order date is not date text: the star build fails.
+    bad = ROWS[:2] + [(9, 19, "Glide Mouse", "Velmora", 5.0, 1, "2026/01/09", 5, ts(9))]
+    layout = MedallionLayout(f"{scratch}/bad", "silver_bad", "gold_bad")
+    with pytest.raises(StageFailed, match="build_star_schema"):
+        medallion_run(spark, pos_frame(spark, bad), rules(spark), layout)
+    assert fs.has_data(spark, layout.marker("load_warehouse"))
+    assert not fs.has_data(spark, layout.marker("build_star_schema"))
+    assert not spark.catalog.tableExists("gold_bad.fact_sales")
