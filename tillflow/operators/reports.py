@@ -449,3 +449,56 @@ LEFT JOIN (SELECT city, CAST(date_trunc('week', order_date) AS DATE) AS week_sta
            FROM cur WHERE order_date IS NOT NULL GROUP BY ALL) p
   ON w.city IS NOT DISTINCT FROM p.city AND p.week_start = w.week_start - INTERVAL 7 DAY
 """
+
+
+def product_launch_uptake(cur: DataFrame, product_list: DataFrame) -> DataFrame:
+    """Orders, units and revenue per listed product and whole weeks since its launch day."""
+    products = bounded(product_list.select(F.col("product_name"), "launched_on"))
+    dated = cur.where(F.col("order_date").isNotNull())
+    joined = dated.join(products, dated["product"] == products["product_name"], "inner")
+    weeks = F.floor(F.datediff("order_date", "launched_on") / 7).cast("long")
+    return joined.groupBy("product", weeks.alias("weeks_since_launch")).agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.sum("quantity").cast("long").alias("units"),
+        sum_money("total_value").alias("revenue"),
+    )
+
+
+def store_opening_gaps(cur: DataFrame, city_list: DataFrame) -> DataFrame:
+    """Per listed city: opening day, first current order date, days between, and orders.
+
+    A city without current orders keeps a row with NULL first order and 0 orders.
+    """
+    per_city = (
+        cur.groupBy(F.col("city").alias("_city_key"))
+        .agg(
+            F.min("order_date").alias("first_order_date"),
+            F.count(F.lit(1)).alias("orders"),
+        )
+    )
+    cities = city_list.select("city_name", "opened_on", F.upper("city_name").alias("_city_key"))
+    joined = cities.join(per_city, "_city_key", "left")
+    return joined.select(
+        "city_name",
+        "opened_on",
+        "first_order_date",
+        F.datediff("first_order_date", "opened_on").cast("long").alias("days_to_first_order"),
+        F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
+    )
+
+
+PRODUCT_LAUNCH_UPTAKE_SQL = _CUR + f"""
+SELECT product, CAST(floor(datediff('day', launched_on, order_date) / 7) AS BIGINT) AS weeks_since_launch,
+       count(*) AS orders, sum(quantity) AS units, {sql_sum_money('total_value')} AS revenue
+FROM cur JOIN product_list ON product = product_name
+WHERE order_date IS NOT NULL
+GROUP BY ALL
+"""
+
+STORE_OPENING_GAPS_SQL = _CUR + """
+SELECT city_name, opened_on, first_order_date, datediff('day', opened_on, first_order_date) AS days_to_first_order,
+       coalesce(orders, 0) AS orders
+FROM city_list
+LEFT JOIN (SELECT city, min(order_date) AS first_order_date, count(*) AS orders FROM cur GROUP BY city) c
+  ON c.city = upper(city_name)
+"""

@@ -622,3 +622,11 @@ def filter_positive(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct city texts of the landed rows, NULL included, with their rows."""
     return read_pos_orders(spark, folder).groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def product_launch_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_launch_uptake(current(spark, folder), read_product_list(spark, folder))
+
+
+def store_opening_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_opening_gaps(current(spark, folder), read_city_list(spark, folder))
