@@ -37,7 +37,7 @@ def test_generator_is_seeded_valid_and_uniform(spark):
         se = (n * p * (1 - p)) ** 0.5
         assert all(abs(v - n * p) <= 5 * se for v in counts.values())
     landed = a.selectExpr("*", "1L AS batch_id", "current_timestamp() AS landed_at")
-    landed = spark.createDataFrame(landed.rdd, POS_ORDERS_SCHEMA)
+    assert [f.name for f in landed.schema.fields] == [f.name for f in POS_ORDERS_SCHEMA.fields]
     gate = quality_gate(landed, batch_rules(cities, products.select("product_name"))).collect()
     assert gate[0].passed
 
