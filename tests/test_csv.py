@@ -102,3 +102,31 @@ def test_schema_drift_flags(spark):
     assert parsed["b.csv"].product == "Cable, USB-C 2 m" and parsed["b.csv"].order_id == 7
     assert parsed["b.csv"].amount == 2.5 and parsed["b.csv"].customer_id == 3
     assert bad.count() == 0
+
+
+def test_export_files_are_gated_whole(spark, scratch):
+    from tillflow.operators.quality import batch_rules
+    from tillflow.plans.export_files import gate_export_files
+
+    header = "order_id,customer_id,product,city,amount,quantity,order_date"
+    # Made-up export files: good.csv passes, bad_line.csv has a malformed line,
+    # bad_rule.csv repeats an order id.
+    lines = [
+        ("good.csv", 1, header), ("good.csv", 2, "1,5,Glide Mouse,Velmora,10.5,1,2026-01-01"),
+        ("bad_line.csv", 1, header), ("bad_line.csv", 2, "2,5,Glide Mouse,Velmora,abc,1,2026-01-01"),
+        ("bad_line.csv", 3, "3,5,Glide Mouse,Velmora,1.0,1,2026-01-01"),
+        ("bad_rule.csv", 1, header), ("bad_rule.csv", 2, "4,5,Glide Mouse,Velmora,1.0,1,2026-01-01"),
+        ("bad_rule.csv", 3, "4,6,Glide Mouse,Velmora,2.0,1,2026-01-02"),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    rules = batch_rules(
+        spark.createDataFrame([("Velmora",)], "city_name string"),
+        spark.createDataFrame([("Glide Mouse",)], "product_name string"),
+    )
+    got = {r.file_name: r for r in gate_export_files(df, rules, f"{scratch}/files").collect()}
+    assert got["good.csv"].passed and got["good.csv"].data_rows == 1
+    assert not got["bad_line.csv"].passed and got["bad_line.csv"].malformed_lines == 1
+    assert got["bad_line.csv"].data_rows == 1 and got["bad_line.csv"].failed_rules == 0
+    assert not got["bad_rule.csv"].passed and got["bad_rule.csv"].failed_rules == 1
+    landed = spark.read.parquet(f"{scratch}/files/bronze").collect()
+    assert [(r.file_name, r.order_id) for r in landed] == [("good.csv", 1)]

@@ -489,37 +489,10 @@ def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_file_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Gate each export file as one batch; land the rows of passing files in bronze."""
-    from tillflow.sources.csv import ingest_export_lines
+    from tillflow.plans.export_files import gate_export_files
 
     root = new_run_folder(spark, "csv_gate")
-    lines = _csv_lines(spark, folder)
-    good, bad = ingest_export_lines(lines, root)
-    rules = _rules(spark, folder)
-    gate = _quality_gate(good, rules, ["file_name"])
-    malformed = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("malformed_lines"))
-    files = lines.select("file_name").distinct()
-    decision = (
-        files.join(gate, "file_name", "left")
-        .join(malformed, "file_name", "left")
-        .select(
-            "file_name",
-            F.coalesce("row_count", F.lit(0)).cast("long").alias("data_rows"),
-            F.coalesce("malformed_lines", F.lit(0)).cast("long").alias("malformed_lines"),
-            F.coalesce("failed_rules", F.lit(0)).cast("long").alias("failed_rules"),
-        )
-        .withColumn("passed", (F.col("failed_rules") == 0) & (F.col("malformed_lines") == 0))
-    )
-    from tillflow.session import materialize
-
-    stored = materialize(decision, f"{root}/gate")
-    landed = good.join(stored.where("passed").select("file_name"), "file_name", "left_semi")
-    (
-        landed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(f"{root}/bronze")
-    )
-    return stored
+    return gate_export_files(_csv_lines(spark, folder), _rules(spark, folder), root)
 
 
 def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
