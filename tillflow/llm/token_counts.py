@@ -120,9 +120,8 @@ def count_tokens(documents: DataFrame, id_column: str, text_column: str, tokeniz
         f"{scratch}/digests",
     )
     # One document stands for each missing text; the others of its copies, and
-    # documents with a known text, are left out of the encoding. That list is
-    # stored first, so the join below knows its size: short lists are
-    # broadcast and long ones shuffled.
+    # documents with a known text, are left out of the encoding. The list grows
+    # with the documents, so it is always joined by a shuffle, never broadcast.
     missing = rows.join(read_counts(spark, counts_folder), "digest", "left_anti").groupBy("digest").agg(F.min("document").alias("document"))
     same = F.col("r.digest").eqNullSafe(F.col("m.digest")) & F.col("r.document").eqNullSafe(F.col("m.document"))
     left_out = materialize(
@@ -132,7 +131,7 @@ def count_tokens(documents: DataFrame, id_column: str, text_column: str, tokeniz
     n_tokens = _token_count_function(spark, tokenizer_definition)
     (
         documents.select(document.alias("document"), text.alias("text"), text_digest(text).alias("digest"))
-        .join(left_out, F.col("document").eqNullSafe(F.col("skip")) & (F.col("digest") == F.col("skip_digest")), "left_anti")
+        .join(left_out.hint("merge"), F.col("document").eqNullSafe(F.col("skip")) & (F.col("digest") == F.col("skip_digest")), "left_anti")
         .select("digest", n_tokens("text").alias("n_tokens"))
         .write.mode("append")
         .parquet(counts_folder)
