@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, pos_frame, ts
 from tillflow.operators.quality import batch_rules
-from tillflow.plans.medallion import MedallionLayout, RunStopped, medallion_run
+from tillflow.plans.medallion import MedallionLayout, RunStopped, batch_set, medallion_run
 from tillflow.plans.silver import incremental_load, reprocess_batches
 from tillflow.sources.bronze import land_bronze, read_bronze
 from tillflow.streaming.ingest import StreamLayout, city_product_totals, daily_city_revenue, ingest_batches, silver_rows
@@ -135,6 +135,6 @@ def test_stage_error_stops_the_run(spark, scratch):
     layout = MedallionLayout(f"{scratch}/bad", "silver_bad", "gold_bad")
     with pytest.raises(StageFailed, match="build_star_schema"):
         medallion_run(spark, pos_frame(spark, bad), rules(spark), layout)
-    assert fs.has_data(spark, layout.marker("load_warehouse"))
-    assert not fs.has_data(spark, layout.marker("build_star_schema"))
+    assert fs.has_data(spark, layout.marker("load_warehouse", batch_set(pos_frame(spark, bad))))
+    assert not fs.has_data(spark, layout.marker("build_star_schema", batch_set(pos_frame(spark, bad))))
     assert not spark.catalog.tableExists("gold_bad.fact_sales")

@@ -92,6 +92,25 @@ def correction_audit(rows: DataFrame) -> DataFrame:
     )
 
 
+def batch_correction_rate(rows: DataFrame) -> DataFrame:
+    """Per landing day (UTC) of their latest version: re-sent orders, and those with a corrected amount or quantity."""
+    when_landed = F.struct("landed_at", "batch_id")
+    values = F.struct("amount", "quantity", "landed_at")
+    orders = (
+        rows.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("versions"), F.min_by(values, when_landed).alias("first"), F.max_by(values, when_landed).alias("latest"))
+        .where("versions >= 2")
+    )
+    same = F.col("first.amount").eqNullSafe(F.col("latest.amount")) & F.col("first.quantity").eqNullSafe(F.col("latest.quantity"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("latest.landed_at") / 86_400).cast("int"))
+    return (
+        orders.groupBy(day.alias("landing_day"))
+        .agg(F.count(F.lit(1)).alias("resent_orders"), F.count_if(~same).alias("corrected_orders"))
+        .withColumn("correction_rate", F.col("corrected_orders") / F.col("resent_orders"))
+    )
+
+
 def late_arrival_report(rows: DataFrame, late_after_days: int = 3) -> DataFrame:
     """Per batch: rows, rows with readable dates, their landing lag in days and late rows."""
     parsed = parse_date_text("order_date")

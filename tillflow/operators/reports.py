@@ -51,7 +51,8 @@ def revenue_by_weekday(cur: DataFrame) -> DataFrame:
         "weekday_number",
         (F.col("_cents") / 100.0).alias("revenue"),
         F.col("orders").cast("long").alias("orders"),
-        round2(F.col("_cents") / 100.0 / F.col("orders")).alias("avg_order_value"),
+        # Divided as decimals: a mean on a half cent must round up.
+        F.round(F.col("_cents").cast("decimal(20,0)") / (F.col("orders") * 100).cast("decimal(20,0)"), 2).cast("double").alias("avg_order_value"),
     )
 
 
@@ -303,31 +304,24 @@ def city_weekly_growth(cur: DataFrame) -> DataFrame:
 
 
 def product_city_matrix(cur: DataFrame, city_list: DataFrame) -> DataFrame:
-    """Units per product pivoted over the listed cities, as JSON, plus other and total units.
-
-    The pivot values are the list's city names (a checked, bounded list), so
-    the output width does not grow with the data.
-    """
-    names = sorted(r[0] for r in city_list.select("city_name").distinct().limit(10_001).collect())
-    if len(names) > 10_000:
-        raise ValueError("city list too long to pivot")
+    """Units per product and listed city, as JSON in the order of the city names, plus other and total units."""
+    names = sorted(r[0] for r in city_list.select("city_name").distinct().collect())
     cities = bounded(city_list.select(F.upper("city_name").alias("_city_key"), "city_name"))
     rows = cur.where(F.col("product").isNotNull())
     joined = rows.join(cities, rows["city"] == cities["_city_key"], "left")
     per = joined.groupBy("product", "city_name").agg(F.sum("quantity").alias("_units"))
-    pivoted = per.groupBy("product").pivot("city_name", names).agg(F.first("_units"))
-    others = per.where(F.col("city_name").isNull()).select("product", F.col("_units").alias("_other"))
-    totals = per.groupBy("product").agg(F.sum("_units").alias("_total"))
-    struct = F.struct(*[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("long").alias(n) for n in names])
-    return (
-        pivoted.join(others, "product", "left")
-        .join(totals, "product")
-        .select(
-            "product",
-            F.to_json(struct).alias("units_json"),
-            F.coalesce(F.col("_other"), F.lit(0)).cast("long").alias("other_units"),
-            F.col("_total").cast("long").alias("total_units"),
-        )
+    listed = F.col("city_name").isNotNull()
+    sold = per.groupBy("product").agg(
+        F.map_from_entries(F.collect_list(F.when(listed, F.struct("city_name", "_units")))).alias("_sold"),
+        F.sum(F.when(~listed, F.col("_units"))).alias("_other"),
+        F.sum("_units").alias("_total"),
+    )
+    units = F.transform(F.lit(names), lambda n: F.coalesce(F.try_element_at("_sold", n), F.lit(0)).cast("long"))
+    return sold.select(
+        "product",
+        F.to_json(F.map_from_arrays(F.lit(names), units)).alias("units_json"),
+        F.coalesce(F.col("_other"), F.lit(0)).cast("long").alias("other_units"),
+        F.col("_total").cast("long").alias("total_units"),
     )
 
 

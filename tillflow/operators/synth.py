@@ -1,27 +1,24 @@
 """Seeded stand-in sales tables of any size.
 
 Every draw is a hash of (seed, column, order_id), so the rows do not depend on
-the cluster size or the partition count, and generation is a single narrow
-``spark.range`` scan with no shuffle.
+the cluster size or the partition count. Products and cities are joined to the
+rows by a drawn position in their lists, which may be of any length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import date_offset_text
 from tillflow.functions.draws import draw_cents, draw_index, draw_integer
 
-# Largest accepted list that is embedded into the generator's plan.
-MAX_LIST = 10_000
 
-
-def _values(df: DataFrame, columns: list[str]) -> list[tuple]:
-    rows = df.select(*columns).distinct().limit(MAX_LIST + 1).collect()
-    if len(rows) > MAX_LIST:
-        raise ValueError("accepted list too long to embed in the generator")
-    return sorted(tuple(r) for r in rows)
+def _numbered(accepted: DataFrame, columns: dict[str, str], index: str) -> DataFrame:
+    """The distinct rows of an accepted list, numbered from 0 in their own order."""
+    names = list(columns.values())
+    rows = accepted.select(*(F.col(c).alias(n) for c, n in columns.items())).distinct()
+    return rows.withColumn(index, (F.row_number().over(Window.orderBy(*names)) - 1).cast("long"))
 
 
 def generate_sales(
@@ -42,26 +39,21 @@ def generate_sales(
     quantity in 1..5 and order_date over ``days`` days from ``start``.
     ``partitions`` only changes how the work is split, never the rows.
     """
-    products = _values(product_list, ["product_name", "price_low", "price_high"])
-    cities = [c for (c,) in _values(city_list, ["city_name"])]
+    products = _numbered(product_list, {"product_name": "product", "price_low": "_low", "price_high": "_high"}, "_product")
+    cities = _numbered(city_list, {"city_name": "city"}, "_city")
     ids = F.col("id")
-    product_arr = F.array(
-        *[
-            F.struct(F.lit(p).alias("name"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"))
-            for p, lo, hi in products
-        ]
-    )
-    city_arr = F.array(*[F.lit(c) for c in cities])
-    base = spark.range(1, n + 1, numPartitions=partitions).select(
+    drawn = spark.range(1, n + 1, numPartitions=partitions).select(
         ids,
-        F.element_at(product_arr, draw_index(seed, "product", ids, len(products)) + 1).alias("_p"),
+        draw_index(seed, "product", ids, products.count()).cast("long").alias("_product"),
+        draw_index(seed, "city", ids, cities.count()).cast("long").alias("_city"),
     )
+    base = drawn.join(products, "_product").join(cities, "_city")
     return base.select(
         F.col("id").alias("order_id"),
         draw_integer(seed, "customer_id", ids, 1, customers).alias("customer_id"),
-        F.col("_p.name").alias("product"),
-        F.element_at(city_arr, draw_index(seed, "city", ids, len(cities)) + 1).alias("city"),
-        draw_cents(seed, "amount", ids, F.col("_p.lo"), F.col("_p.hi")).alias("amount"),
+        "product",
+        "city",
+        draw_cents(seed, "amount", ids, F.col("_low").cast("double"), F.col("_high").cast("double")).alias("amount"),
         draw_integer(seed, "quantity", ids, 1, 5).alias("quantity"),
         date_offset_text(start, draw_index(seed, "order_date", ids, days)).alias("order_date"),
     )

@@ -57,8 +57,12 @@ def merge_batches(spark: SparkSession, rows: DataFrame, rules: Sequence[Rule], s
     else:
         state = merge_latest(spark.read.parquet(f"{store}/state/v={previous}"), incoming)
     state.write.mode("overwrite").parquet(f"{store}/state/v={version}")
+    merged = current_orders(spark.read.parquet(f"{store}/state/v={version}"))
+    # An unreadable order date fails here, before the batches are logged as
+    # merged, so they are merged anew once their source is corrected.
+    merged.agg(F.max("order_date")).collect()
     entries = gate.select("batch_id", "passed", F.lit(version).alias("version")).unionByName(
         spark.createDataFrame([(None, None, version)], LOG_SCHEMA)
     )
     entries.coalesce(1).write.mode("append").parquet(f"{store}/_merged")
-    return current_orders(spark.read.parquet(f"{store}/state/v={version}"))
+    return merged

@@ -4,7 +4,8 @@ Every stage is idempotent: landing is write-once per batch and every later
 stage replaces its outputs in full. A stage records a marker when it
 completes; a restart skips the completed prefix and reruns everything from
 the first stage without a marker, so a run stopped at any point finishes with
-the same tables as an uninterrupted one.
+the same tables as an uninterrupted one. Markers belong to one set of landed
+batches: once new batches have arrived, every stage runs again and takes them in.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillflow.operators.quality import Rule
 from tillflow.plans.silver import SALES_CLEAN_CTES_SQL, bronze_to_silver, gate_report, read_sales_clean
 from tillflow.plans.star import StarResult, build_star_schema
 from tillflow.plans.warehouse import load_warehouse
+from tillflow.session import materialize
 from tillflow.sources import fs
 from tillflow.sources.bronze import land_bronze, read_bronze
 
@@ -29,6 +30,10 @@ STAGES = ("land_bronze", "quality_gate", "bronze_to_silver", "load_warehouse", "
 class StageFailed(RuntimeError):
     """A stage raised; no later stage was started."""
 
+    def __init__(self, stage: str, cause: Exception):
+        super().__init__(f"stage {stage} failed: {cause}")
+        self.stage = stage
+
 
 class RunStopped(RuntimeError):
     """The run was stopped on request after a stage (used to exercise restarts)."""
@@ -60,8 +65,12 @@ class MedallionLayout:
     def scratch(self) -> str:
         return f"{self.root}/_scratch"
 
-    def marker(self, stage: str) -> str:
-        return f"{self.root}/_stages/{stage}"
+    @property
+    def model_tests(self) -> str:
+        return f"{self.scratch}/model-tests"
+
+    def marker(self, stage: str, batches: str) -> str:
+        return f"{self.root}/_stages/{batches}/{stage}"
 
 
 @dataclass
@@ -69,12 +78,21 @@ class MedallionResult:
     per_batch: DataFrame
     star: StarResult | None = None
     ran: list[str] = field(default_factory=list)
+    # Whether all model tests passed; failing tests leave the published tables in place.
+    passed: bool = True
 
 
 def _mark(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def batch_set(pos_orders: DataFrame) -> str:
+    """A short name for the set of batches in ``pos_orders``."""
+    ids = pos_orders.select("batch_id").distinct()
+    count, mark = ids.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(batch_id))")).first()
+    return f"{count}-{(mark or 0) % 2**64:016x}"
+
+
 def medallion_run(
     spark: SparkSession,
     pos_orders: DataFrame,
@@ -114,20 +132,49 @@ def medallion_run(
         "build_star_schema": gold,
     }
     ran: list[str] = []
+    batches = batch_set(pos_orders)
     rerun_rest = False
     for stage in STAGES:
-        if not rerun_rest and fs.has_data(spark, layout.marker(stage)):
+        if not rerun_rest and fs.has_data(spark, layout.marker(stage, batches)):
             continue
         try:
             steps[stage]()
         except Exception as exc:
-            raise StageFailed(f"stage {stage} failed: {exc}") from exc
-        _mark(spark, layout.marker(stage))
+            raise StageFailed(stage, exc) from exc
+        _mark(spark, layout.marker(stage, batches))
         ran.append(stage)
         rerun_rest = True
         if stop_after == stage:
             raise RunStopped(stage)
-    return MedallionResult(per_batch=batch_outcomes(spark, layout), star=star_holder.get("star"), ran=ran)
+    passed = spark.read.parquet(layout.model_tests).where(~F.col("passed")).isEmpty()
+    return MedallionResult(batch_outcomes(spark, layout), star_holder.get("star"), ran, passed)
+
+
+def run_status(spark: SparkSession, pos_orders: DataFrame, rules: Sequence[Rule], layout: MedallionLayout) -> DataFrame:
+    """Run (or resume) the chain and report each stage, the model tests last, as passed, failed or skipped.
+
+    ``problems`` counts held-back batches for the gate, which don't fail it, and
+    failing tests for the model tests, which do; it is NULL for a stage that
+    stopped with an error or was skipped. The rows are stored with the run.
+    """
+    try:
+        medallion_run(spark, pos_orders, rules, layout)
+        failed = len(STAGES)
+    except StageFailed as error:
+        failed = STAGES.index(error.stage)
+    held_back = spark.read.parquet(layout.gate).where(~F.col("passed")).count() if failed > STAGES.index("quality_gate") else 0
+    failing = spark.read.parquet(layout.model_tests).where(~F.col("passed")).count() if failed == len(STAGES) else 0
+    rows = []
+    for k, stage in enumerate([*STAGES, "model_tests"]):
+        status = "passed" if k < failed else "failed" if k == failed else "skipped"
+        problems = held_back if stage == "quality_gate" else 0
+        if stage == "model_tests" and failed == len(STAGES):
+            status, problems = ("failed" if failing else "passed"), failing
+        elif k >= failed:
+            problems = None
+        rows.append((k + 1, stage, status, problems))
+    status = spark.createDataFrame(rows, "position bigint, stage string, status string, problems bigint")
+    return materialize(status, f"{layout.root}/_status")
 
 
 def batch_outcomes(spark: SparkSession, layout: MedallionLayout) -> DataFrame:
@@ -146,15 +193,6 @@ def batch_outcomes(spark: SparkSession, layout: MedallionLayout) -> DataFrame:
     )
 
 
-MEDALLION_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("landed_rows", T.LongType()),
-        T.StructField("passed", T.BooleanType()),
-        T.StructField("clean_rows", T.LongType()),
-    ]
-)
-
 
 # DuckDB SQL formulation of the per-batch outcome of a full run.
 MEDALLION_RUN_SQL = (

@@ -12,6 +12,7 @@ from tillflow.functions.money import sql_mean_money, sql_sum_money
 from tillflow.plans.silver import SALES_CLEAN_CTES_SQL
 from tillflow.operators.dimensional import city_dimension, date_dimension, fact_sales, product_dimension
 from tillflow.operators.quality import ModelTest, model_test_report
+from tillflow.session import materialize
 from tillflow.sources.catalog import ensure_namespace, publish_table, publish_view, quote
 
 # The staging model: nine columns, order_date typed and moved last. Unreadable
@@ -97,7 +98,7 @@ def build_star_schema(
     fact = fact_sales(stg, dims["dim_city"], dims["dim_product"], dims["dim_date"], counts)
     counts["fact_sales"] = publish_table(fact, f"{namespace}.fact_sales", f"{base}/fact_sales")
     tables = {name: spark.table(f"{namespace}.{name}") for name in [*builders, "fact_sales"]}
-    report = model_test_report(tables, MODEL_TESTS).cache()
+    report = materialize(model_test_report(tables, MODEL_TESTS), f"{scratch}/model-tests")
     passed = report.where(~F.col("passed")).limit(1).count() == 0
     return StarResult(report=report, row_counts=counts, passed=passed)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,11 @@ from tillflow.operators.quality import (
     quarantine,
     repeated_value_counts,
 )
-from tillflow.plans.medallion import MedallionLayout, RunStopped, medallion_run as _medallion_run
+from tillflow.plans.medallion import MedallionLayout, RunStopped, medallion_run as _medallion_run, run_status
 from tillflow.plans.silver import bronze_to_silver as _bronze_to_silver
 from tillflow.plans.silver import gate_report, incremental_load, reprocess_batches as _reprocess
 from tillflow.plans.warehouse import load_warehouse as _load_warehouse
-from tillflow.session import new_run_folder
+from tillflow.session import materialize, new_run_folder
 from tillflow.sources.bronze import land_bronze as _land_bronze
 from tillflow.sources.bronze import read_bronze
 from tillflow.sources.tables import read_city_list, read_pos_orders, read_product_list
@@ -47,7 +48,9 @@ def _rules(spark: SparkSession, folder: str):
 
 def _passing(spark: SparkSession, folder: str) -> DataFrame:
     pos = read_pos_orders(spark, folder)
-    return passing_rows(pos, _quality_gate(pos, _rules(spark, folder)))
+    # Stored once: the size check and the filter both read it.
+    gate = materialize(_quality_gate(pos, _rules(spark, folder)), new_run_folder(spark, "gate"))
+    return passing_rows(pos, gate)
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,6 +191,11 @@ def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.correction_audit(_passing(spark, folder))
 
 
+def batch_correction_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day, the share of re-sent orders whose amount or quantity was corrected."""
+    return audit.batch_correction_rate(_passing(spark, folder))
+
+
 def gate_failures_by_day(spark: SparkSession, folder: str) -> DataFrame:
     pos = read_pos_orders(spark, folder)
     rules = _rules(spark, folder)
@@ -297,6 +305,21 @@ def medallion_restart(spark: SparkSession, folder: str) -> DataFrame:
     return _medallion_run(spark, pos, rules, layout).per_batch
 
 
+def medallion_rerun(spark: SparkSession, folder: str, first_until: str = "2026-04-01") -> DataFrame:
+    """Run the chain over the batches landed before a day (UTC), then again over all; says which run landed each batch."""
+    layout, pos, rules = _medallion(spark, "rerun"), read_pos_orders(spark, folder), _rules(spark, folder)
+    early = F.unix_micros("landed_at") < F.lit(int(datetime.fromisoformat(f"{first_until}T00:00:00+00:00").timestamp()) * 10**6)
+    _medallion_run(spark, pos.where(early), rules, layout)
+    result = _medallion_run(spark, pos, rules, layout).per_batch
+    landed = pos.groupBy("batch_id").agg(F.when(F.min(early), 1).otherwise(2).cast("bigint").alias("run"))
+    return result.join(landed, "batch_id").select("batch_id", "run", "landed_rows", "passed", "clean_rows")
+
+
+def medallion_exit_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole chain and report which of its stages and model tests passed."""
+    return run_status(spark, read_pos_orders(spark, folder), _rules(spark, folder), _medallion(spark, "status"))
+
+
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each stage of one run, from landed rows to the star schema."""
     layout, result = _run_medallion(spark, folder, "stages")
@@ -496,11 +519,10 @@ def csv_file_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """A seeded stand-in sales table with as many rows as the landed orders."""
+    """A seeded stand-in sales table of 5,000 rows over the accepted products and cities."""
     from tillflow.operators.synth import generate_sales as _generate
 
-    n = read_pos_orders(spark, folder).count()
-    return _generate(spark, read_product_list(spark, folder), read_city_list(spark, folder), n=n, seed=42)
+    return _generate(spark, read_product_list(spark, folder), read_city_list(spark, folder))
 
 
 # --- streaming -------------------------------------------------------------

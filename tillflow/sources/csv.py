@@ -53,10 +53,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered CSV files, binding columns by header name, and type them by ``schema``.
 
-    Every file is read as text first, so a file whose columns are in another
-    order still maps each value to the right column.
+    The columns may be in any order, but it must be the same in all files of the
+    folder: a file with another header fails the read instead of swapping values.
     """
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**_READ_OPTIONS, enforceSchema=False).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks columns: {missing}")
@@ -77,8 +77,8 @@ MISSING_TOKENS = ["", "NA", "N/A", "NaN", "null", "None"]
 # The standard export header, in export order.
 STANDARD_HEADER = "order_id,customer_id,product,city,amount,quantity,order_date"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # One field (quoted, with doubled inner quotes, or unquoted) and its separator.
 # Matching fields one after another keeps the parse linear in the line length.
 _FIELD = r'("[^"]*(?:""[^"]*)*"|[^,]*)(?:,|$)'
@@ -87,7 +87,7 @@ _BOM = "\ufeff"
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
