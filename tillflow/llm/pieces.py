@@ -14,6 +14,7 @@ import hashlib
 import re
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ SPACE = "▁"
 
 # Words whose ids, and piece pairs whose compatibility, a Python worker
 # remembers before it starts afresh.
-MEMO_WORDS = 600_000
-MEMO_PAIRS = 1_000_000
+MEMO_WORDS = 300_000
+MEMO_PAIRS = 300_000
 
 ENCODED = T.StructType(
     [
@@ -192,8 +193,11 @@ def piece_ids_function(spark: SparkSession, model: bytes):
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def piece_ids(texts: pa.Array) -> pa.Array:
-        encode = _codec(shared.value).encode
-        return pa.array([encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        encode = _codec(shared.value).encode_and_decode
+        # Kept as 32-bit arrays: lists of Python numbers take nine times the memory.
+        ids = [np.fromstring(encode(t.as_py() or "")[0], np.int32, sep=",") for t in texts]
+        starts = np.cumsum([0, *map(len, ids)])
+        return pa.LargeListArray.from_arrays(starts, pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))).cast(pa.list_(pa.int32()))
 
     return piece_ids
 

@@ -33,8 +33,8 @@ LEAST_SIMILARITY = 0.5
 
 WINDOW = 24  # letters compared at once; longer words are compared window by window
 WIDTHS = (2, 6, 8, 10, 12, 16, WINDOW)  # words are compared in groups of similar length
-MEMO_WORDS = 1_000_000
-TEXTS_AT_ONCE = 2000
+MEMO_WORDS = 400_000
+TEXTS_AT_ONCE = 1000
 
 # A similarity is also given to the machine in this power, which only words
 # that are nearly the same keep.
@@ -233,10 +233,11 @@ def train_toxicity(texts: DataFrame, id_column: str, text_column: str, labels: D
     if not words or labelled.select("toxic").distinct().count() < 2:
         return ToxicityModel((), (), 0.0, -100.0)
 
-    # Every text is learned a second time with a mark put into its words, as
-    # insults are often disguised.
+    # Insults are often disguised, so toxic texts are learned a second time with
+    # a mark put into their words, and some others for comparison.
     disguised = F.regexp_replace("text", r"(?<!\w)(\w\w\w?)(\w)", "$1*$2")
-    shown = labelled.select("toxic", F.explode(F.array("text", disguised)).alias("text"))
+    compared = (F.col("toxic") == 1) | (F.crc32(F.col("text").cast("binary")) % 8 == 0)
+    shown = labelled.select("toxic", "text").union(labelled.filter(compared).select("toxic", disguised.alias("text")))
     similar = _similarities(words)("text")
     features = materialize(
         shown.repartition(F.xxhash64("text")).select(F.col("toxic").cast("double").alias("label"), similar.alias("similar")), f"{scratch}/features"
