@@ -31,11 +31,11 @@ def test_ntile_positions_match_sql_ntile(spark):
         assert got == want, total
 
 
-def test_exact_median_against_python(spark, scratch):
+def test_exact_median_against_python(spark):
     rng = random.Random(9)
     rows = [("a", float(rng.randrange(1, 100))) for _ in range(501)] + [("b", float(v)) for v in (4, 1, 3, 2)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r.g: r.median for r in exact_median(df, "g", "v", f"{scratch}/m").collect()}
+    got = {r.g: r.median for r in exact_median(df.groupBy("g", "v").count(), "g", "v", "count").collect()}
     a = sorted(v for g, v in rows if g == "a")
     assert got["a"] == a[250]
     assert got["b"] == 2.5

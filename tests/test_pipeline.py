@@ -5,7 +5,7 @@ from tillflow.operators.quality import batch_rules
 from tillflow.plans.medallion import MedallionLayout, RunStopped, batch_set, medallion_run
 from tillflow.plans.silver import incremental_load, reprocess_batches
 from tillflow.sources.bronze import land_bronze, read_bronze
-from tillflow.streaming.ingest import StreamLayout, city_product_totals, daily_city_revenue, ingest_batches, silver_rows
+from tillflow.streaming.ingest import StreamLayout, city_product_history, city_product_totals, daily_city_revenue, ingest_batches, silver_rows
 from tillflow.operators.cleaning import aggregate_sales, clean_transactions
 
 # Made-up landed batches: 1, 2 and 4 pass; 3 repeats an id and is held back.
@@ -105,6 +105,23 @@ def test_stream_restart_is_exactly_once(spark, scratch):
     assert daily[("VELMORA", "2026-01-01")].revenue == 200.5
 
 
+def test_stream_totals_after_every_batch_of_one_landing(spark, scratch):
+    pos = pos_frame(spark, ROWS)
+    layout, store = StreamLayout(f"{scratch}/stream"), f"{scratch}/bronze"
+    for most in (3, 4):  # batches 1 to 3 land at once, batch 4 after a restart
+        land_bronze(spark, pos.where(F.col("batch_id") <= most), store, f"{scratch}/s")
+        ingest_batches(spark, store, rules(spark), layout)
+    got = {(r.batch_id, r.city): (r.total_revenue, r.order_count) for r in city_product_history(spark, layout).collect()}
+    assert got == {(1, "VELMORA"): (200.5, 2), (2, "OSTRAND"): (82.0, 1), (4, "VELMORA"): (301.5, 3)}
+
+
+def test_files_per_batch_do_not_grow_with_tasks(spark, scratch):
+    import glob
+
+    land_bronze(spark, pos_frame(spark, ROWS * 20).repartition(16), f"{scratch}/b", f"{scratch}/s")
+    assert all(len(glob.glob(f"{scratch}/b/data/batch_id={k}/*.parquet")) == 1 for k in (1, 2, 3, 4))
+
+
 def test_current_state_merges_are_order_free(spark, scratch):
     from tillflow.operators.current import current_orders, latest_versions
     from tillflow.operators.quality import passing_rows, quality_gate

@@ -1,28 +1,52 @@
 import random
 from collections import Counter
+from statistics import median
 
-from pyspark.sql import functions as F
+import pytest
 
 from tillflow.operators.reports import basket_pairs
+from tillflow.operators.robust import price_outliers
 from tillflow.operators.sketches import approx_distinct, approx_quantiles, bernoulli_sample, heavy_hitters
 
 
-def test_heavy_hitters_bounds(spark, scratch):
+@pytest.mark.parametrize("threshold", [0.01, 0.0004])
+def test_heavy_hitters_bounds(spark, scratch, threshold):
     rng = random.Random(3)
     # One key holds about a third of the rows, a few hold 1-3%, the rest are rare.
     keys = [1] * 3000 + [2] * 300 + [3] * 150 + [4] * 60 + [rng.randrange(100, 5000) for _ in range(5500)]
     rng.shuffle(keys)
     n = len(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "customer_id long").repartition(6)
-    got = {r.customer_id: r for r in heavy_hitters(df, "customer_id", f"{scratch}/hh", threshold=0.01, capacity=200).collect()}
+    df = spark.createDataFrame([(k,) for k in keys] + [(None,)] * 50, "customer_id long").repartition(6)
+    got = {r.customer_id: r for r in heavy_hitters(df, "customer_id", f"{scratch}/hh", threshold).collect()}
     exact = Counter(keys)
     for k, c in exact.items():
-        if c >= 0.01 * n:
+        if c >= threshold * n:
             assert k in got
-        if c < 0.005 * n:
+        if c < threshold / 2 * n:
             assert k not in got
     for k, r in got.items():
-        assert abs(r.orders_estimate - exact[k]) <= n / 201
+        assert abs(r.orders_estimate - exact[k]) <= 0.001 * n
+        assert abs(r.share_estimate - r.orders_estimate / n) < 1e-12
+
+
+def test_price_outliers_against_brute_force(spark, scratch):
+    rng = random.Random(4)
+    rows = [(k, "A", rng.randrange(900, 1100) / 100) for k in range(400)]  # even count
+    rows += [(k, "B", rng.choice([5.0, 5.5, 6.0, 6.5])) for k in range(400, 701)]  # odd count, many ties
+    rows += [(k, "C", 3.0) for k in range(701, 720)] + [(720, "C", 90.0)]  # MAD 0: never reported
+    rows += [(721, "A", 99.0), (722, "A", 0.01), (723, "B", 50.0), (724, None, 1000.0)]
+    df = spark.createDataFrame(rows, "order_id long, product string, amount double").repartition(5)
+    got = {tuple(r) for r in price_outliers(df, f"{scratch}/outliers").collect()}
+    want = set()
+    for product in "ABC":
+        prices = [(k, a) for k, p, a in rows if p == product]
+        middle = median(a for _, a in prices)
+        mad = median(abs(a - middle) for _, a in prices)
+        for k, a in prices:
+            if mad and abs((a - middle) / (1.4826 * mad)) > 5:
+                want.add((k, product, a, middle, mad, (a - middle) / (1.4826 * mad)))
+    assert {r[0] for r in want} == {721, 722, 723}
+    assert got == want
 
 
 def test_approx_distinct_is_exact_for_small_groups(spark):

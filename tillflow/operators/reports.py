@@ -24,6 +24,7 @@ from tillflow.functions.money import (
 )
 from tillflow.operators.current import CURRENT_CTES_SQL
 from tillflow.operators.joins import bounded
+from tillflow.session import materialize, new_run_folder
 
 WALK_IN_CUSTOMER = 1000
 
@@ -235,7 +236,8 @@ def basket_pairs(cur: DataFrame, min_baskets: int = 2) -> DataFrame:
     baskets = items.groupBy("customer_id", "order_date").agg(
         F.array_sort(F.collect_set("product")).alias("items")
     )
-    patterns = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    # Stored, as the total, the single products and the pairs all read it.
+    patterns = materialize(baskets.groupBy("items").agg(F.count(F.lit(1)).alias("n")), new_run_folder(cur.sparkSession, "baskets"))
     total = patterns.agg(F.sum("n")).collect()[0][0] or 0
     singles = (
         patterns.select(F.explode("items").alias("product"), "n")

@@ -1,49 +1,40 @@
-"""Exact medians and robust outlier scores without collecting a group into one task."""
+"""Exact medians and robust outlier scores from counted values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.current import CURRENT_CTES_SQL
-from tillflow.operators.dimensional import dense_keys
 from tillflow.operators.joins import bounded
+from tillflow.session import materialize
 
 
-def exact_median(df: DataFrame, group: str, value: str, scratch: str) -> DataFrame:
+def exact_median(counted: DataFrame, group: str, value: str | Column, count: str) -> DataFrame:
     """Exact median of ``value`` per non-NULL ``group`` (mean of the two middle values when even).
 
-    Rows are numbered in (group, value) order by a range-partitioned sort, so
-    a group holding a third of all rows is spread over many tasks; the middle
-    positions of each group are then picked by a filter.
+    ``counted`` states in ``count`` how many rows hold a value. A group is
+    therefore as large as its number of different values, however many rows
+    it has.
     """
-    rows = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value)
-    ranked = dense_keys(rows, [F.asc(group), F.asc(value)], "_pos", scratch)
-    spans = ranked.groupBy(group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    rel = F.col("_pos") - F.col("_start") + 1
-    middle = (rel == F.floor((F.col("_n") + 1) / 2)) | (rel == F.floor(F.col("_n") / 2) + 1)
-    return (
-        ranked.join(bounded(spans), group)
-        .where(middle)
-        .groupBy(group)
-        .agg(F.avg(value).alias("median"))
-    )
+    return counted.where(F.col(group).isNotNull()).groupBy(group).agg(F.percentile(value, 0.5, F.col(count)).alias("median"))
 
 
 def price_outliers(cur: DataFrame, scratch: str, threshold: float = 5.0) -> DataFrame:
     """Orders whose unit price is far from their product's median by the MAD-based robust z.
 
     robust_z = (amount - median) / (1.4826 * MAD); NULL (never reported) when
-    the MAD is 0.
+    the MAD is 0. Both medians come from one count of the orders per product
+    and price, which is small because prices are whole cents.
     """
-    rows = cur.where(F.col("product").isNotNull()).select("order_id", "product", "amount")
-    med = exact_median(rows, "product", "amount", f"{scratch}/median").withColumnRenamed("median", "median_price")
-    dev = rows.join(bounded(med), "product").withColumn("_abs", F.abs(F.col("amount") - F.col("median_price")))
-    mad = exact_median(dev, "product", "_abs", f"{scratch}/mad").withColumnRenamed("median", "mad")
-    scored = dev.join(bounded(mad), "product").withColumn(
-        "robust_z",
-        F.when(F.col("mad") != 0, (F.col("amount") - F.col("median_price")) / (F.lit(1.4826) * F.col("mad"))),
-    )
+    rows = materialize(cur.where(F.col("product").isNotNull()).select("order_id", "product", "amount"), f"{scratch}/orders")
+    prices = materialize(rows.groupBy("product", "amount").agg(F.count(F.lit(1)).alias("orders")), f"{scratch}/prices")
+    medians = exact_median(prices, "product", "amount", "orders").withColumnRenamed("median", "median_price")
+    distance = F.abs(F.col("amount") - F.col("median_price"))
+    mads = exact_median(prices.join(medians, "product"), "product", distance, "orders").withColumnRenamed("median", "mad")
+    typical = materialize(medians.join(mads, "product"), f"{scratch}/typical")
+    robust_z = F.when(F.col("mad") != 0, (F.col("amount") - F.col("median_price")) / (F.lit(1.4826) * F.col("mad")))
+    scored = rows.join(bounded(typical), "product").withColumn("robust_z", robust_z)
     return scored.where(F.abs("robust_z") > threshold).select(
         "order_id", "product", "amount", "median_price", "mad", "robust_z"
     )

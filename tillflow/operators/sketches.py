@@ -1,10 +1,7 @@
-"""Approximate, mergeable summaries: distinct counts, quantiles, heavy hitters, samples."""
+"""Mergeable summaries: distinct counts, quantiles, heavy hitters, samples."""
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,66 +37,20 @@ def approx_quantiles(
     return agg.select(group, "orders", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _frequent_items(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            vc = batch["key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = _prune(counts, capacity)
-        if counts is None:
-            counts = pd.Series(dtype="int64")
-        counts = _prune(counts, capacity)
-        out = pd.DataFrame({"key": counts.index.astype("int64"), "count": counts.values.astype("int64")})
-        out["seen"] = 0
-        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [0], "seen": [seen]})], ignore_index=True)
-
-    return summarize
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters, subtracting the (capacity+1)-th largest count.
-
-    This is the mergeable Misra-Gries reduction: every count is underestimated
-    by at most (rows summarized) / (capacity + 1).
-    """
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
-
+def heavy_hitters(df: DataFrame, key: str, scratch: str, threshold: float = 0.01) -> DataFrame:
+    """Keys holding at least ``threshold`` of the rows with a key, with their counts and shares.
 
-def heavy_hitters(
-    df: DataFrame, key: str, scratch: str, threshold: float = 0.01, capacity: int = 2000
-) -> DataFrame:
-    """Keys holding at least ``threshold`` of the rows, with estimated counts, in one pass.
-
-    Each partition keeps a Misra-Gries summary of ``capacity`` counters; the
-    summaries are merged with a grouped sum and stored under ``scratch``.
-    Counts are low by at most N / (capacity + 1); the estimate adds half that
-    slack. Every key with at least threshold*N rows is reported, none with
-    fewer than threshold*N - N/(capacity+1).
+    Rows are counted once per key and partition before they are shuffled, so a
+    key that holds a third of all rows costs no more than any other. The counts
+    are stored under ``scratch`` and serve both the total and the result.
     """
-    rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"))
-    summaries = rows.mapInPandas(_frequent_items(capacity), "key long, count long, seen long")
-    merged = materialize(
-        summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen")), scratch
-    )
-    n = merged.where(F.col("key").isNull()).select("seen").collect()
-    total = float(n[0][0]) if n and n[0][0] else 0.0
-    slack = total / (capacity + 1)
-    estimate = F.col("count") + F.lit(slack / 2)
-    return merged.where(
-        F.col("key").isNotNull() & (F.col("count") + F.lit(slack) >= F.lit(threshold * total))
-    ).select(
-        F.col("key").alias(key),
-        estimate.cast("double").alias("orders_estimate"),
-        (estimate / F.lit(total)).alias("share_estimate"),
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("long").alias(key)).agg(F.count(F.lit(1)).alias("orders"))
+    counts = materialize(counts, scratch)
+    total = counts.agg(F.sum("orders")).first()[0] or 0
+    return counts.where(F.col("orders") >= F.lit(threshold * total)).select(
+        key,
+        F.col("orders").cast("double").alias("orders_estimate"),
+        (F.col("orders") / F.lit(total)).alias("share_estimate"),
     )
 
 

@@ -37,7 +37,8 @@ def gate_export_files(lines: DataFrame, rules: Sequence[Rule], out: str) -> Data
     stored = materialize(decision, f"{out}/gate")
     landed = good.join(stored.where("passed").select("file_name"), "file_name", "left_semi")
     (
-        landed.write.mode("overwrite")
+        landed.hint("rebalance", "file_name")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
         .parquet(f"{out}/bronze")

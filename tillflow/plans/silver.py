@@ -53,7 +53,7 @@ def bronze_to_silver(
     read_obs, clean_obs = Observation("read"), Observation("clean")
     passing = passing_rows(bronze_rows, gate).observe(read_obs, F.count(F.lit(1)).alias("rows"))
     clean = clean_transactions(passing).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
-    clean.write.mode("overwrite").partitionBy("batch_id").parquet(f"{silver}/sales_clean")
+    clean.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(f"{silver}/sales_clean")
     stored = read_sales_clean(spark, f"{silver}/sales_clean")
     aggregated = aggregate_sales(stored)
     aggregated.write.mode("overwrite").parquet(f"{silver}/sales_aggregated")
@@ -93,7 +93,8 @@ def incremental_load(
     gate = materialize(quality_gate(new_rows, rules), f"{silver}/_runs/{run_id}/gate")
     clean = clean_transactions(passing_rows(new_rows, gate))
     (
-        clean.write.mode("overwrite")
+        clean.hint("rebalance", "batch_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(clean_path)

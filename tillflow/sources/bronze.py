@@ -75,7 +75,8 @@ def land_bronze(spark: SparkSession, rows: DataFrame, store: str, scratch: str)
     new_ids = decision.where("newly_landed").select("batch_id")
     to_land = rows.join(new_ids, "batch_id", "left_semi").select(*POS_COLUMNS)
     (
-        to_land.write.mode("overwrite")
+        to_land.hint("rebalance", "batch_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(f"{store}/data")

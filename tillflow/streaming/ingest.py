@@ -3,14 +3,14 @@
 The stream reads the bronze store's manifest folder: a manifest row appears
 only after its batch's rows are committed, so every micro-batch names whole
 batches. ``foreachBatch`` then gates those batches, appends their cleaned rows
-to silver and folds their partial totals into epoch-versioned state tables.
-
-Exactly-once across restarts comes from idempotent sinks: silver and the
-rejected-batch sink are partitioned by batch_id and written with dynamic
-partition overwrite, and state for epoch N is always rebuilt from the state
-of the previous epoch plus epoch N's batches, then overwritten. Structured
-Streaming replays an unfinished epoch with the same input after a restart,
-so a replay rewrites the same files instead of adding rows.
+to silver and stores each batch's own totals. Running totals are sums of these
+in landing order, so they can be read as they stood after every batch, however
+many batches arrived at once.
+
+Exactly-once across restarts comes from idempotent sinks: all of them are
+partitioned by batch_id and written with dynamic partition overwrite.
+Structured Streaming replays an unfinished epoch with the same input after a
+restart, so a replay rewrites the same files instead of adding rows.
 """
 
 from __future__ import annotations
@@ -18,15 +18,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.dates import parse_date_text, sql_parse_date_text, utc_day
 from tillflow.functions.money import cents, sql_sum_money
 from tillflow.operators.cleaning import clean_transactions
+from tillflow.operators.joins import bounded
 from tillflow.operators.quality import Rule, passing_rows, quality_gate
 from tillflow.plans.silver import SALES_CLEAN_CTES_SQL
+from tillflow.session import materialize, new_run_folder
 from tillflow.sources import fs
 from tillflow.sources.bronze import MANIFEST_SCHEMA, read_bronze
 from tillflow.sources.tables import CLEAN_COLUMNS, CLEAN_SCHEMA
@@ -46,20 +48,24 @@ class StreamLayout:
 
     @property
     def totals(self) -> str:
-        return f"{self.root}/state/city_product_totals"
+        return f"{self.root}/totals/city_product"
 
     @property
     def daily(self) -> str:
-        return f"{self.root}/state/daily_city_revenue"
+        return f"{self.root}/totals/daily_city"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
+BATCH = ["batch_id", "landed_at"]
 TOTALS_KEYS = ["city", "product"]
-TOTALS_STATE_SCHEMA = T.StructType(
+# The totals of one batch.
+TOTALS_SCHEMA = T.StructType(
     [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
         T.StructField("city", T.StringType()),
         T.StructField("product", T.StringType()),
         T.StructField("revenue_cents", T.LongType()),
@@ -69,8 +75,10 @@ TOTALS_STATE_SCHEMA = T.StructType(
         T.StructField("order_count", T.LongType()),
     ]
 )
-DAILY_STATE_SCHEMA = T.StructType(
+DAILY_SCHEMA = T.StructType(
     [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
         T.StructField("city", T.StringType()),
         T.StructField("order_date", T.DateType()),
         T.StructField("revenue_cents", T.LongType()),
@@ -83,27 +91,17 @@ DAILY_KEYS = ["city", "order_date"]
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
     )
 
 
-def _previous_state(spark: SparkSession, path: str, epoch: int, empty: DataFrame) -> DataFrame:
-    """State of the latest epoch before ``epoch`` (empty before the first)."""
-    if not fs.exists(spark, path):
-        return empty
-    stored = spark.read.schema(T.StructType(empty.schema.fields + [T.StructField("epoch", T.LongType())])).parquet(path)
-    last = stored.where(F.col("epoch") < epoch).agg(F.max("epoch")).collect()[0][0]
-    if last is None:
-        return empty
-    return stored.where(F.col("epoch") == last).drop("epoch")
-
-
 def totals_partials(clean: DataFrame) -> DataFrame:
-    """Mergeable per (city, product) partial totals: cents, amount sum and count, units, orders."""
-    return clean.groupBy(*TOTALS_KEYS).agg(
+    """Totals per batch, city and product that can be summed: cents, amount sum and count, units, orders."""
+    return clean.groupBy(*BATCH, *TOTALS_KEYS).agg(
         F.sum(cents("total_value")).alias("revenue_cents"),
         F.sum(F.col("amount").cast("decimal(18,6)")).cast("decimal(38,6)").alias("amount_sum"),
         F.count("amount").alias("amount_count"),
@@ -113,38 +111,20 @@ def totals_partials(clean: DataFrame) -> DataFrame:
 
 
 def daily_partials(clean: DataFrame, allowed_lateness_days: int) -> DataFrame:
-    """Per (city, order_date): counted revenue cents and orders, and rows dropped as late.
+    """Per batch, city and order_date: counted revenue cents and orders, and rows dropped as late.
 
     A row counts when it landed before midnight UTC that starts day
     order_date + 1 + allowed_lateness_days.
     """
     dated = clean.withColumn("order_date", parse_date_text("order_date")).where(F.col("order_date").isNotNull())
     in_time = utc_day("landed_at") <= F.date_add("order_date", allowed_lateness_days)
-    return dated.groupBy(*DAILY_KEYS).agg(
+    return dated.groupBy(*BATCH, *DAILY_KEYS).agg(
         F.coalesce(F.sum(F.when(in_time, cents("total_value"))), F.lit(0)).alias("revenue_cents"),
         F.count_if(in_time).alias("orders"),
         F.count_if(~in_time).alias("late_rows"),
     )
 
 
-def _write_state(state: DataFrame, path: str, epoch: int) -> None:
-    """Store the state of one epoch; an empty state still leaves a readable, typed file."""
-    (
-        state.withColumn("epoch", F.lit(epoch).cast("long"))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
-        .parquet(path)
-    )
-
-
-def _merge(previous: DataFrame, partial: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = [c for c in partial.columns if c not in keys]
-    both = previous.select(*partial.columns).unionByName(partial)
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-
-
 def ingest_batches(
     spark: SparkSession,
     store: str,
@@ -164,11 +144,12 @@ def ingest_batches(
     manifests = reader.parquet(f"{store}/_manifests")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        # A micro-batch names a bounded number of landed batches (its manifest
-        # rows); listing them lets the bronze scan prune to their partitions.
-        batch_ids = sorted({r[0] for r in batch.select("batch_id").distinct().collect()})
-        rows = read_bronze(spark, store).where(F.col("batch_id").isin(batch_ids))
-        gate = quality_gate(rows, rules)
+        scratch = new_run_folder(spark, "stream-epoch")
+        landed = materialize(batch.select(*BATCH).distinct(), f"{scratch}/landed")
+        # Broadcast batch ids let the bronze and silver scans prune to the micro-batch's partitions.
+        taken = bounded(landed)
+        rows = read_bronze(spark, store).join(taken, "batch_id", "left_semi")
+        gate = materialize(quality_gate(rows, rules), f"{scratch}/gate")
         clean = clean_transactions(passing_rows(rows, gate)).select(*CLEAN_COLUMNS)
         _overwrite_partitions(clean, layout.silver, "batch_id")
         _overwrite_partitions(
@@ -176,23 +157,9 @@ def ingest_batches(
             layout.rejected,
             "batch_id",
         )
-        stored_clean = (
-            spark.read.schema(CLEAN_SCHEMA).parquet(layout.silver).where(F.col("batch_id").isin(batch_ids))
-        )
-        for path, partial, keys in (
-            (layout.totals, totals_partials(stored_clean), TOTALS_KEYS),
-            (
-                layout.daily,
-                daily_partials(
-                    stored_clean.join(batch.select("batch_id", "landed_at").distinct(), "batch_id"),
-                    allowed_lateness_days,
-                ),
-                DAILY_KEYS,
-            ),
-        ):
-            empty = spark.createDataFrame([], partial.schema)
-            merged = _merge(_previous_state(spark, path, epoch, empty), partial, keys)
-            _write_state(merged, path, epoch)
+        stored = spark.read.schema(CLEAN_SCHEMA).parquet(layout.silver).join(taken, "batch_id")
+        _overwrite_partitions(totals_partials(stored), layout.totals, "batch_id")
+        _overwrite_partitions(daily_partials(stored, allowed_lateness_days), layout.daily, "batch_id")
 
     writer = manifests.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
     writer = writer.trigger(availableNow=True)
@@ -202,20 +169,31 @@ def ingest_batches(
         raise RuntimeError(str(query.exception()))
 
 
-def latest_state(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The state of the last completed epoch (empty if the stream saw nothing)."""
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    stored = spark.read.schema(T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])).parquet(path)
-    last = stored.agg(F.max("epoch")).collect()[0][0]
-    return stored.where(F.col("epoch") == last).drop("epoch")
+def _stored_totals(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The totals of every batch taken in so far (none if the stream saw nothing)."""
+    return spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
+
+
+_SUMMED = ["revenue_cents", "amount_sum", "amount_count", "total_quantity", "order_count"]
 
 
 def city_product_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Running totals per (city, product), in the columns of the silver aggregate."""
-    state = latest_state(spark, layout.totals, TOTALS_STATE_SCHEMA)
-    return state.select(
-        *TOTALS_KEYS,
+    """Totals per (city, product) of all batches so far, in the columns of the silver aggregate."""
+    batches = _stored_totals(spark, layout.totals, TOTALS_SCHEMA)
+    return _as_aggregate(batches.groupBy(*TOTALS_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMMED]), TOTALS_KEYS)
+
+
+def city_product_history(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """How the totals per (city, product) stood after each batch that changed them, in landing order."""
+    batches = _stored_totals(spark, layout.totals, TOTALS_SCHEMA)
+    so_far = Window.partitionBy(*TOTALS_KEYS).orderBy("landed_at", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    keys = [*BATCH, *TOTALS_KEYS]
+    return _as_aggregate(batches.select(*keys, *[F.sum(c).over(so_far).alias(c) for c in _SUMMED]), keys)
+
+
+def _as_aggregate(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sums.select(
+        *keys,
         (F.col("revenue_cents") / 100.0).alias("total_revenue"),
         F.round(F.col("amount_sum") / F.col("amount_count"), 2).cast("double").alias("avg_price"),
         F.col("total_quantity").cast("long").alias("total_quantity"),
@@ -225,13 +203,11 @@ def city_product_totals(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 def daily_city_revenue(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Event-time revenue per (city, order_date) of rows that arrived in time, with late rows."""
-    state = latest_state(spark, layout.daily, DAILY_STATE_SCHEMA)
-    return state.select(
-        "city",
-        "order_date",
-        (F.col("revenue_cents") / 100.0).alias("revenue"),
-        F.col("orders").cast("long").alias("orders"),
-        F.col("late_rows").cast("long").alias("late_rows"),
+    batches = _stored_totals(spark, layout.daily, DAILY_SCHEMA)
+    return batches.groupBy(*DAILY_KEYS).agg(
+        (F.sum("revenue_cents") / 100.0).alias("revenue"),
+        F.sum("orders").cast("long").alias("orders"),
+        F.sum("late_rows").cast("long").alias("late_rows"),
     )
 
 
