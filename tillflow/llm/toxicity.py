@@ -237,10 +237,10 @@ def train_toxicity(texts: DataFrame, id_column: str, text_column: str, labels: D
     # a mark put into their words, and some others for comparison.
     disguised = F.regexp_replace("text", r"(?<!\w)(\w\w\w?)(\w)", "$1*$2")
     compared = (F.col("toxic") == 1) | (F.crc32(F.col("text").cast("binary")) % 8 == 0)
-    shown = labelled.select("toxic", "text").union(labelled.filter(compared).select("toxic", disguised.alias("text")))
+    shown = labelled.select("id", "toxic", "text").union(labelled.filter(compared).select("id", "toxic", disguised.alias("text")))
     similar = _similarities(words)("text")
     features = materialize(
-        shown.repartition(F.xxhash64("text")).select(F.col("toxic").cast("double").alias("label"), similar.alias("similar")), f"{scratch}/features"
+        shown.repartition("id", "text").select(F.col("toxic").cast("double").alias("label"), similar.alias("similar")), f"{scratch}/features"
     )
     # Similarities are weighed by the inverse root of the landmarks' own, so
     # that landmarks which resemble each other don't count twice.
