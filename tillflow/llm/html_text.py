@@ -3,7 +3,8 @@
 Words score positive and tags negative; words inside an element that labelled
 pages show to be a surrounding (a menu, a footer, comments) score nothing. One
 linear scan finds the run with the highest sum. The text is that run, completed
-to the element that holds it so that short first and last lines aren't lost.
+to the article or other outer element that holds it, so that short headings and
+last lines aren't lost.
 """
 
 from __future__ import annotations
@@ -161,7 +162,7 @@ def main_text(page: str, weights: Weights | None = None) -> str:
             if total <= 0:
                 total, start = 0.0, len(pieces)
     blocks, last = [], -1
-    for block, value, _ in pieces[slice(*_completed(pieces, *region))]:
+    for block, value, _ in pieces[slice(*_completed(pieces, *region, surroundings))]:
         if block != last:
             blocks.append([])
             last = block
@@ -170,17 +171,24 @@ def main_text(page: str, weights: Weights | None = None) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _completed(pieces: list[tuple[int, str, tuple]], start: int, end: int) -> tuple[int, int]:
-    """Extend a run of pieces to all of the innermost element around it, unless that is the whole page."""
+def _completed(pieces: list[tuple[int, str, tuple]], start: int, end: int, surroundings: frozenset[str]) -> tuple[int, int]:
+    """Extend a run of pieces to all of the element that holds the main text.
+
+    That is the outermost article around the run, or else the outermost main
+    element, or else the outermost element that is neither the whole page nor a
+    surrounding. Inner elements may hold the body without its heading.
+    """
     if start == end:
         return start, end
-    holder = None
+    holders = []
     for first, last in zip(pieces[start][2], pieces[end - 1][2]):
         if first is not last:  # each opened element has a set of names of its own
             break
-        holder = first
-    if holder is None or holder & {"html", "body"}:
+        if not first & ({"html", "body"} | surroundings):
+            holders.append(first)
+    if not holders:
         return start, end
+    holder = next((names for tag in ("article", "main") for names in holders if tag in names), holders[0])
     inside = [any(names is holder for names in around) for _, _, around in pieces]
     return inside.index(True), len(inside) - inside[::-1].index(True)
 

@@ -39,4 +39,11 @@ LABELLED_PAGES = (
     <p>The oldest is the <a href="/n">north light</a>, built after <a href="/s">the storm</a> of that winter.</p><h3>Keepers</h3>
     <p>Each had <a href="/k">two keepers</a> and, later, <a href="/e">an engineer</a>.</p><h3>Lamps</h3><p>Oil came first, then gas, then <a href="/p">power</a>.</p>
     <h3>Today</h3><p>All are run from <a href="/h">the harbour office</a>.</p><!--/main--></div><aside><p>Open from ten to four</p></aside></body></html>""",
+    """<html><body><nav><a href="/">Weather desk</a></nav><article><!--main--><h1>Storm warning</h1><div class="byline"><div>By the night desk</div></div>
+    <div class="body"><div><p>The wind will rise to ten after midnight and turn north.</p></div><div><p>Boats should stay in port until noon.</p></div>
+    <div><div>Trees may fall on the coast road.</div><div>The bridge is closed to lorries.</div></div></div>
+    <div>The next report comes at six.</div><!--/main--></article><footer>Weather desk, imprint</footer></body></html>""",
+    """<html><body><header><a href="/">Garden letters</a></header><div class="entry"><!--main--><div><h2>Pruning pears</h2></div><div class="text"><div>Wait for a dry day in
+    late winter.</div><div>Cut above a bud that points outwards.</div><div><div>Leave the short spurs, as they bear the fruit.</div></div></div>
+    <div>Burn what is ill.</div><!--/main--></div><div class="sidebar"><div>Seeds by post</div></div><footer>Imprint</footer></body></html>""",
 )
