@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from tillflow.llm.toxicity import Landmarks, score_toxicity, subsequence_kernel, train_toxicity, words_of
+from tillflow.llm.toxicity import Landmarks, choose_landmarks, score_toxicity, subsequence_kernel, train_toxicity, words_of
 from tillflow.llm.toxicity import _codes
 
 
@@ -49,6 +49,15 @@ def made_up(n):
     return rows
 
 
+def test_long_insults_become_landmarks(spark):
+    long, longer = "grobnikschwumpfel", "schwumpfelgrobnikvadutzijqx"  # made up for the test
+    rows = [(f"you {long} there", 1), (f"what a {longer}!", 1)] * 2 + [("you there", 0), ("what a day", 0)] * 2
+    words = choose_landmarks(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(words) == {long, longer[:24]}
+    similar = Landmarks(list(words)).features([f"a {long}", f"a {longer}", "a day"])
+    assert np.allclose(similar.max(axis=1), [1, 1, 0], atol=1e-4)
+
+
 def test_held_out_accuracy_and_disguised_insults(spark):
     rows = made_up(600)
     disguised = [(1000 + i, re.sub("(grob|schw)", r"\1*", t).replace("grob*nik", "gro*bnik"), None) for i, t, toxic in rows[:100] if toxic]

@@ -26,7 +26,7 @@ from tillflow.session import materialize, new_run_folder
 # The machine is fitted on at most this many labelled texts, chosen by a hash of their ids.
 TRAINING_TEXTS = 20_000
 LANDMARKS = 128
-LANDMARK_LETTERS = 12
+SUBSET_LETTERS = 12  # for landmarks of more different letters there is no table of letter subsets
 DECAY = 0.6
 # Similarities below this say nothing about a word and count as 0.
 LEAST_SIMILARITY = 0.5
@@ -97,18 +97,22 @@ class Landmarks:
         self.plain: set[str] = set()
         self.marked: dict[str, np.ndarray] = {}
 
-    def _possible(self, k: int) -> np.ndarray:
+    def _possible(self, k: int) -> np.ndarray | None:
         """For each subset of a landmark's letters, whether a word that has only those can be similar enough.
 
         A similarity is at most the root of the landmark's share of subsequences
-        that use only letters of the word.
+        that use only letters of the word. None if there are too many subsets.
         """
         codes, letters = self.codes[k], np.unique(self.codes[k])
+        if len(letters) > SUBSET_LETTERS:
+            return None
         has = np.arange(2 ** len(letters))[:, None] >> np.searchsorted(letters, codes) & 1
         return np.sqrt(subsequence_kernel(np.where(has, codes, 0), codes) / self.norms[k]) >= LEAST_SIMILARITY
 
     def _near(self, k: int, bits: np.ndarray) -> np.ndarray:
         """Positions of the words whose letters allow them to be similar to a landmark."""
+        if self.possible[k] is None:
+            return np.arange(len(bits))
         letters = np.unique(self.codes[k]).astype(np.uint64)
         subset = np.zeros(len(bits), np.int64)
         for place, letter in enumerate(letters):
@@ -197,14 +201,16 @@ def _similarities(words: tuple[str, ...]):
 def choose_landmarks(labelled: DataFrame, count: int = LANDMARKS) -> tuple[str, ...]:
     """Words that stand in far more of the toxic texts than of the others, the most telling first.
 
-    ``labelled`` has the columns ``text`` and ``toxic`` (0 or 1).
+    ``labelled`` has the columns ``text`` and ``toxic`` (0 or 1). Of a word longer
+    than ``WINDOW`` letters its first window is taken, as words are compared by windows.
     """
-    words = F.array_distinct(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"^[\W_]+|[\W_]+$", "")))
+    first_window = lambda w: F.substring(F.regexp_replace(w, r"^[\W_]+|[\W_]+$", ""), 1, WINDOW)
+    words = F.array_distinct(F.transform(F.split(F.lower("text"), r"\s+"), first_window))
     totals = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     in_toxic, in_clean = (F.col(c) / F.lit(max(1, n or 0)) for c, n in zip(("toxic_texts", "clean_texts"), totals))
     rows = (
         labelled.select("toxic", F.explode(words).alias("word"))
-        .filter(F.length("word").between(3, LANDMARK_LETTERS))
+        .filter(F.length("word") >= 3)
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic_texts"), F.sum(1 - F.col("toxic")).alias("clean_texts"))
         .filter((F.col("toxic_texts") >= 2) & (in_toxic > 5 * in_clean))
