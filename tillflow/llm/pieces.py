@@ -188,16 +188,24 @@ def _digest(text: str) -> str:
 
 
 def piece_ids_function(spark: SparkSession, model: bytes):
-    """A column function from text to its ids as an array; NULL and empty texts have none."""
+    """A column function from text to its ids as an array and the SHA-256 of the text decoded from them.
+
+    NULL and empty texts have no ids.
+    """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded_sha256", T.StringType())]))
     def piece_ids(texts: pa.Array) -> pa.Array:
-        encode = _codec(shared.value).encode_and_decode
-        # Kept as 32-bit arrays: lists of Python numbers take nine times the memory.
-        ids = [np.fromstring(encode(t.as_py() or "")[0], np.int32, sep=",") for t in texts]
+        encode_and_decode = _codec(shared.value).encode_and_decode
+        ids, digests = [], []
+        for t in texts:
+            joined, decoded = encode_and_decode(t.as_py() or "")
+            # Kept as 32-bit arrays: lists of Python numbers take nine times the memory.
+            ids.append(np.fromstring(joined, np.int32, sep=","))
+            digests.append(_digest(decoded))
         starts = np.cumsum([0, *map(len, ids)])
-        return pa.LargeListArray.from_arrays(starts, pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))).cast(pa.list_(pa.int32()))
+        lists = pa.LargeListArray.from_arrays(starts, pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))).cast(pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([lists, pa.array(digests, pa.string())], names=["ids", "decoded_sha256"])
 
     return piece_ids
 
