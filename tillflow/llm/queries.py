@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import html_text, licenses, mixing, near_duplicates, pieces, token_counts, top_products, toxicity, urls, vector_dedup
+from tillflow.llm import byte_pairs, filter_audit, html_text, licenses, mixing, near_duplicates, pieces
+from tillflow.llm import token_counts, top_products, toxicity, urls, vector_dedup, whitening
 from tillflow.session import new_run_folder
 from tillflow.sources.tables import read_table
 
@@ -80,3 +81,23 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones that aren't held out."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     return toxicity.score_toxicity(documents, "doc_id", "text", labels, "toxic")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, for every order of the filters."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return filter_audit.audit_text_filters(documents, labels, "doc_id", "text", "source")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first eight principal components, each scaled to unit variance."""
+    # Steps of 1/1024, so that all sums over the vectors are exact.
+    steps = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")).cast("double") + 100_000)
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", steps.alias("steps"))
+    return whitening.whiten_vectors(vectors, "vec_id", "steps")
+
+
+def byte_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document encoded by byte-level merge ranks and decoded again, as fingerprints."""
+    ranks = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
+    return byte_pairs.encode_round_trip(read_table(spark, folder, "documents"), "doc_id", "text", ranks)
