@@ -73,8 +73,12 @@ def test_round_trip_rows(spark):
 
 
 def test_word_memory_is_bounded_by_characters():
+    size = lambda words: sum(len(w) + ENTRY_CHARACTERS for w in words)
     memory = WordMemory(len, characters=5000, longest=50)
     for k in range(3000):
-        word = str(k) * (k % 20 + 1)
-        assert memory[word] == len(word)
-        assert memory.held == sum(len(w) + ENTRY_CHARACTERS for w in memory) <= 5000 and max(map(len, memory), default=0) <= 50
+        for word in (str(k) * (k % 20 + 1), "often"):
+            assert memory[word] == len(word)
+            assert memory.held == size(memory) <= 2500 and size(memory.older) <= 2500
+            assert max(map(len, [*memory, *memory.older])) <= 50
+    memory.compute = None
+    assert memory["often"] == 5

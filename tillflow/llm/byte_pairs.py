@@ -146,8 +146,10 @@ class BytePairCodec:
 
     def encode_and_decode(self, text: str) -> tuple[bytes, bytes]:
         """The ids of a text as little-endian 32-bit numbers, and the bytes that they decode to."""
-        coded = list(map(self.memory.__getitem__, self.split(text)))
-        return b"".join([ids for ids, _ in coded]), b"".join([decoded for _, decoded in coded])
+        if not text:
+            return b"", b""
+        ids, decoded = zip(*map(self.memory.__getitem__, self.split(text)))
+        return b"".join(ids), b"".join(decoded)
 
 
 @lru_cache(maxsize=2)
