@@ -2,9 +2,11 @@ import csv
 import datetime
 import io
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tests.helpers import bag, pos_frame
-from tillflow.sources.csv import parse_export_lines, read_csv, schema_drift, write_csv
+from tillflow.sources.csv import parse_export_lines, read_csv, scan_export_lines, schema_drift, split_fields, write_csv
 from tillflow.sources.tables import POS_ORDERS_SCHEMA, read_table
 
 UTC = datetime.timezone.utc
@@ -130,3 +132,45 @@ def test_export_files_are_gated_whole(spark, scratch):
     assert not got["bad_rule.csv"].passed and got["bad_rule.csv"].failed_rules == 1
     landed = spark.read.parquet(f"{scratch}/files/bronze").collect()
     assert [(r.file_name, r.order_id) for r in landed] == [("good.csv", 1)]
+
+
+def test_types_are_inferred_over_all_files(spark, scratch):
+    # Made-up exports: 'code' turns into text in the last file, and 'count' has blanks and tokens for missing values.
+    files = {"a.csv": 'code,count,price\n1,2,3\n2,,"4.5"\n', "b.csv": "code,count,price\n3,NA,NaN\n4,-7,null\n", "c.csv": 'code,count,price\nx5,,""\n'}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+        if name != "a.csv":
+            continue
+        assert dict(read_csv(spark, scratch).dtypes) == {"code": "bigint", "count": "bigint", "price": "double"}
+    found = read_csv(spark, scratch)
+    assert found.dtypes == [("code", "string"), ("count", "bigint"), ("price", "double")]
+    assert bag(found.collect()) == bag([("1", 2, 3.0), ("2", None, 4.5), ("3", None, None), ("4", -7, None), ("x5", None, None)])
+
+
+def test_scan_of_export_lines_without_a_schema(spark, scratch):
+    lines = [
+        ("a", 1, "id,name,amount"), ("a", 2, "1,Lamp,2"), ("a", 3, "2,NA,99999999999999999999"), ("a", 4, ""), ("a", 5, "1,2"), ("a", 6, '+3,"7",.5\r'),
+        ("b", 1, "﻿amount,id"), ("b", 2, "None,4"), ("b", 3, "1.,4"), ("c", 2, "5"),
+    ]
+    rows, kinds = scan_export_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"), scratch)
+    # Column, type, whole numbers, other decimal numbers, texts and missing values.
+    assert bag(kinds.collect()) == bag([("id", "bigint", 5, 0, 0, 0), ("name", "string", 1, 0, 1, 3), ("amount", "double", 1, 3, 0, 1)])
+    assert rows.dtypes == [("amount", "double"), ("id", "bigint"), ("name", "string")]
+    assert bag(rows.collect()) == bag([(2.0, 1, "Lamp"), (1e20, 2, None), (0.5, 3, "7"), (None, 4, None), (1.0, 4, None)])
+    assert bag(spark.read.parquet(f"{scratch}/quarantine").select("file_name", "line_no").collect()) == [("a", 5), ("c", 2)]
+    empty, kinds = scan_export_lines(spark.createDataFrame([], "file_name string, line_no long, line string"), f"{scratch}/none")
+    assert empty.count() == kinds.count() == 0
+
+
+def test_quotes_inside_fields_guard_commas(spark):
+    lines = ['ab"c,d"e,2', '"a ""b"", c",2', 'open" quote,2', '"a"b,', ",", 'x,"', "y" * 30_000 + ",2"]
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select(split_fields(F.col("line")).alias("f")).collect()
+    assert [r.f for r in found] == [['ab"c,d"e', "2"], ['a "b", c', "2"], ['open" quote,2'], ['"a"b', ""], ["", ""], ["x", '"'], ["y" * 30_000, "2"]]
+
+
+def test_texts_of_nul_characters_survive(spark, scratch):
+    rows = [("\0",), ("\0\0",), ("",), (None,), ("a\0",)]
+    write_csv(spark.createDataFrame([(r[0], 1) for r in rows], "t string, n int"), scratch)
+    back = read_csv(spark, scratch, spark.createDataFrame([], "t string, n int").schema)
+    assert bag(back.select("t").collect()) == bag(rows)

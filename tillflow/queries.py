@@ -12,11 +12,11 @@ import logging
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import parse_date_text
-from tillflow.operators import audit, customers, models, reports, robust, sketches
+from tillflow.operators import audit, customers, intervals, models, reports, robust, sketches
 from tillflow.operators.cleaning import aggregate_sales as _aggregate_sales
 from tillflow.operators.cleaning import clean_transactions as _clean_transactions
 from tillflow.operators.current import current_orders, latest_versions
@@ -30,7 +30,11 @@ from tillflow.operators.quality import (
     quarantine,
     repeated_value_counts,
 )
+from tillflow.plans import channels, releases
+from tillflow.plans.dated_fact import store_by_date
+from tillflow.plans.key_register import load_new_batches, member_report
 from tillflow.plans.medallion import MedallionLayout, RunStopped, medallion_run as _medallion_run, run_status
+from tillflow.plans.order_history import merge_history, order_versions
 from tillflow.plans.silver import bronze_to_silver as _bronze_to_silver
 from tillflow.plans.silver import gate_report, incremental_load, reprocess_batches as _reprocess
 from tillflow.plans.warehouse import load_warehouse as _load_warehouse
@@ -62,6 +66,11 @@ def _sales_clean(spark: SparkSession, folder: str) -> DataFrame:
     return _clean_transactions(_passing(spark, folder))
 
 
+def _landed_before(day: str) -> Column:
+    """Whether a row landed before a day began, in UTC."""
+    return F.unix_micros("landed_at") < F.lit(int(datetime.fromisoformat(f"{day}T00:00:00+00:00").timestamp()) * 10**6)
+
+
 def _unique_namespace(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
@@ -308,7 +317,7 @@ def medallion_restart(spark: SparkSession, folder: str) -> DataFrame:
 def medallion_rerun(spark: SparkSession, folder: str, first_until: str = "2026-04-01") -> DataFrame:
     """Run the chain over the batches landed before a day (UTC), then again over all; says which run landed each batch."""
     layout, pos, rules = _medallion(spark, "rerun"), read_pos_orders(spark, folder), _rules(spark, folder)
-    early = F.unix_micros("landed_at") < F.lit(int(datetime.fromisoformat(f"{first_until}T00:00:00+00:00").timestamp()) * 10**6)
+    early = _landed_before(first_until)
     _medallion_run(spark, pos.where(early), rules, layout)
     result = _medallion_run(spark, pos, rules, layout).per_batch
     landed = pos.groupBy("batch_id").agg(F.when(F.min(early), 1).otherwise(2).cast("bigint").alias("run"))
@@ -347,6 +356,65 @@ def customer_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return customer_keys(read_pos_orders(spark, folder), new_run_folder(spark, "customer_keys"))
 
 
+def _in_two_waves(pos: DataFrame) -> list[DataFrame]:
+    """The batches of the first half of all landings, then all of them, and all once more."""
+    cut = pos.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    return [pos.where(F.col("landed_at") <= F.lit(cut)), pos, pos]
+
+
+def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the batches in two waves into a star schema whose keys never change; return its members."""
+    store, rules = new_run_folder(spark, "star_load"), _rules(spark, folder)
+    for wave in _in_two_waves(read_pos_orders(spark, folder)):
+        load_new_batches(spark, wave, rules, store)
+    return member_report(spark, store)
+
+
+def order_history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the batches in two waves into a history of all orders; return every dated version."""
+    store, rules = new_run_folder(spark, "order_history"), _rules(spark, folder)
+    for wave in _in_two_waves(read_pos_orders(spark, folder)):
+        merge_history(spark, wave, rules, store)
+    return order_versions(spark, store)
+
+
+def merge_sales_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed orders and CSV exports in one sales table, compared by city and product."""
+    out = new_run_folder(spark, "channels")
+    return channels.merge_sales_channels(current(spark, folder), _csv_lines(spark, folder), read_product_list(spark, folder), out)
+
+
+def publish_star_release(spark: SparkSession, folder: str, first_until: str = "2026-04-01") -> DataFrame:
+    """Publish the star schema of the batches landed before a day (UTC), then of all, with a stop in between.
+
+    Returns what a reader finds after the first run, after the stop and after the restart.
+    """
+    root = new_run_folder(spark, "releases")
+    store, clean, found = f"{root}/star", _clean_transactions(_passing(spark, folder).where(_landed_before(first_until))), []
+
+    def look(moment: str) -> None:
+        release = releases.current_release(spark, store)
+        found.extend((moment, name, release, releases.read_release(spark, store, name).count()) for name in releases.STAR_TABLES)
+
+    releases.release_star(spark, clean, store, f"{root}/first")
+    look("first_run")
+    clean = _sales_clean(spark, folder)
+    try:
+        releases.release_star(spark, clean, store, f"{root}/stopped", stop_before="fact_sales")
+    except RunStopped:
+        look("stopped")
+    releases.release_star(spark, clean, store, f"{root}/restarted")
+    look("restarted")
+    return spark.createDataFrame(found, "moment string, table_name string, release bigint, row_count bigint")
+
+
+def compact_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales fact in date order in evenly filled files; return the dates and rows of each."""
+    layout, _ = _run_medallion(spark, folder, "compact")
+    fact, dates = (spark.table(f"{layout.gold_namespace}.{name}") for name in ("fact_sales", "dim_date"))
+    return store_by_date(fact, dates, f"{layout.root}/fact_by_date")
+
+
 # --- current-order reports ---------------------------------------------------
 
 def upsert_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,6 +530,17 @@ def sampled_orders(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.bernoulli_sample(current(spark, folder), "order_id", fraction=0.01, seed=42)
 
 
+def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers and orders of the last 30 days, for every city and day."""
+    return intervals.rolling_active_customers(current(spark, folder))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue as known at every month-end close, with its change since the close before."""
+    first, last = read_pos_orders(spark, folder).agg(F.min("landed_at"), F.max("landed_at")).first()
+    return intervals.revenue_restatement(_passing(spark, folder), first, last)
+
+
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     return models.daily_trend(reports.daily_revenue_running_total(current(spark, folder)))
 
@@ -504,6 +583,14 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all export files as one table without a declared schema; report what kinds of values each column holds."""
+    from tillflow.sources.csv import scan_export_lines
+
+    _, kinds = scan_export_lines(_csv_lines(spark, folder), new_run_folder(spark, "csv_scan"))
+    return kinds
+
+
 def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     from tillflow.sources.csv import schema_drift
 

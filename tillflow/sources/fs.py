@@ -23,3 +23,15 @@ def has_data(spark: SparkSession, path: str) -> bool:
     if not fs.exists(p):
         return False
     return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, True).close()
