@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import line_total, mean_money, positive, sql_mean_money, sql_round2, sql_sum_money, sum_money
+from tillflow.functions.money import cents, line_total, mean_money, positive, sql_mean_money, sql_round2, sql_sum_money, sum_money
 from tillflow.functions.text import upper_name
 from tillflow.sources.tables import CLEAN_COLUMNS
 
@@ -57,6 +57,30 @@ def aggregate_sales(clean: DataFrame, keys: Sequence[str] = ("city", "product"))
     )
 
 
+def batch_totals(clean: DataFrame, keys: Sequence[str] = ("city", "product")) -> DataFrame:
+    """Exact sums and counts per batch and key, from which :func:`merge_totals` gets the summary of any set of batches."""
+    return clean.groupBy("batch_id", *keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(cents("total_value")).alias("revenue_cents"),
+        F.sum(F.col("amount").cast("decimal(18,6)")).alias("price_sum"),
+        F.count("amount").alias("prices"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.count("order_id").alias("order_count"),
+    )
+
+
+def merge_totals(totals: DataFrame, keys: Sequence[str] = ("city", "product")) -> DataFrame:
+    """The same summary as :func:`aggregate_sales`, from the totals of single batches."""
+    # The types of an average over the rows themselves, so that both round alike.
+    mean = F.sum("price_sum").cast("decimal(28,6)") / F.sum("prices").cast("decimal(20,0)")
+    return totals.groupBy(*keys).agg(
+        (F.sum("revenue_cents") / 100.0).cast("double").alias("total_revenue"),
+        F.round(mean.cast("decimal(22,10)"), 2).cast("double").alias("avg_price"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("order_count").alias("order_count"),
+    )
+
+
 # DuckDB SQL formulation of clean_transactions over the landed orders.
 CLEAN_TRANSACTIONS_SQL = f"""
 SELECT order_id, customer_id, product, upper(city) AS city, amount, quantity, order_date,

@@ -1,11 +1,13 @@
 """The whole chain as one rerunnable job: bronze, gate, silver, warehouse, gold.
 
-Every stage is idempotent: landing is write-once per batch and every later
-stage replaces its outputs in full. A stage records a marker when it
-completes; a restart skips the completed prefix and reruns everything from
-the first stage without a marker, so a run stopped at any point finishes with
-the same tables as an uninterrupted one. Markers belong to one set of landed
-batches: once new batches have arrived, every stage runs again and takes them in.
+Every stage up to the warehouse keeps a log of its batches and takes in only new
+ones: it judges, cleans and loads their partitions and leaves all others as they
+are. The star schema is then replaced in full, as its dense keys follow the order
+of all values. A stage records a marker when it completes; a restart skips the
+completed prefix and goes on from the first stage without a marker, so a run
+stopped at any point finishes with the same tables as an uninterrupted one.
+Markers belong to one set of landed batches: once new batches have arrived,
+every stage runs again and takes them in.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.quality import Rule
-from tillflow.plans.silver import SALES_CLEAN_CTES_SQL, bronze_to_silver, gate_report, read_sales_clean
+from tillflow.plans.silver import SALES_CLEAN_CTES_SQL, clean_new_batches, gate_new_batches, taken_batches
 from tillflow.plans.star import StarResult, build_star_schema
-from tillflow.plans.warehouse import load_warehouse
+from tillflow.plans.warehouse import load_new_batches
 from tillflow.session import materialize
 from tillflow.sources import fs
 from tillflow.sources.bronze import land_bronze, read_bronze
@@ -107,13 +109,13 @@ def medallion_run(
         land_bronze(spark, pos_orders, layout.bronze, layout.scratch)
 
     def gate() -> None:
-        gate_report(read_bronze(spark, layout.bronze), rules, layout.gate)
+        gate_new_batches(spark, layout.bronze, rules, layout.gate)
 
     def silver() -> None:
-        bronze_to_silver(spark, read_bronze(spark, layout.bronze), spark.read.parquet(layout.gate), layout.silver)
+        clean_new_batches(spark, read_bronze(spark, layout.bronze), spark.read.parquet(layout.gate), layout.silver)
 
     def warehouse() -> None:
-        load_warehouse(spark, layout.silver, layout.silver_namespace, layout.warehouse)
+        load_new_batches(spark, layout.silver, layout.silver_namespace, layout.warehouse)
 
     def gold() -> None:
         star_holder["star"] = build_star_schema(
@@ -180,11 +182,7 @@ def run_status(spark: SparkSession, pos_orders: DataFrame, rules: Sequence[Rule]
 def batch_outcomes(spark: SparkSession, layout: MedallionLayout) -> DataFrame:
     """Per batch: landed rows, gate decision and rows in sales_clean (0 when held back)."""
     gate = spark.read.parquet(layout.gate)
-    clean = (
-        read_sales_clean(spark, f"{layout.silver}/sales_clean")
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("clean_rows"))
-    )
+    clean = taken_batches(spark, layout.silver).groupBy("batch_id").agg(F.sum("rows").alias("clean_rows"))
     return gate.join(clean, "batch_id", "left").select(
         "batch_id",
         F.col("row_count").cast("long").alias("landed_rows"),

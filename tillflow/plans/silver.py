@@ -15,14 +15,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import sql_mean_money, sql_sum_money
-from tillflow.operators.cleaning import CLEAN_TRANSACTIONS_SQL, aggregate_sales, clean_transactions
+from tillflow.operators.cleaning import CLEAN_TRANSACTIONS_SQL, aggregate_sales, batch_totals, clean_transactions, merge_totals
 from tillflow.operators.quality import GATE_CTES_SQL, Rule, passing_rows, quality_gate
 from tillflow.session import materialize
 from tillflow.sources import fs
+from tillflow.sources.batch_log import of_batches, write_batches
+from tillflow.sources.bronze import manifests, read_bronze
 from tillflow.sources.tables import AGGREGATED_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA
 
 _log = logging.getLogger(__name__)
 
+TAKEN_SCHEMA = (
+    "batch_id long, city string, product string, rows long, revenue_cents long, price_sum decimal(28,6), "
+    "prices long, total_quantity long, order_count long"
+)
+
 
 @dataclass
 class SilverResult:
@@ -73,6 +80,36 @@ def bronze_to_silver(
     return result
 
 
+def gate_new_batches(spark: SparkSession, store: str, rules: Sequence[Rule], path: str) -> None:
+    """Add the gate's decisions on the landed batches of a bronze store that it hasn't judged yet."""
+    landed = manifests(spark, store).select("batch_id")
+    judged = spark.read.parquet(path).select("batch_id") if fs.has_data(spark, path) else landed.limit(0)
+    new = materialize(landed.join(judged, "batch_id", "left_anti"), f"{path}-new-{uuid.uuid4().hex}")
+    quality_gate(of_batches(read_bronze(spark, store), new), rules).write.mode("append").parquet(path)
+
+
+def taken_batches(spark: SparkSession, silver: str) -> DataFrame:
+    """The log of batches taken into silver: each one's totals by city and product, or one row without ``rows``."""
+    path = f"{silver}/_taken"
+    return spark.read.schema(TAKEN_SCHEMA).parquet(path) if fs.has_data(spark, path) else spark.createDataFrame([], TAKEN_SCHEMA)
+
+
+def clean_new_batches(spark: SparkSession, bronze_rows: DataFrame, gate: DataFrame, silver: str) -> None:
+    """Take judged batches into silver that it doesn't hold yet, and bring sales_aggregated up to date.
+
+    Only the partitions of new batches are written. Their totals are logged with
+    them, so the summary is made from the log without reading older rows. A run
+    stopped before the log takes the same batches again.
+    """
+    clean_path = f"{silver}/sales_clean"
+    new = gate.join(taken_batches(spark, silver).select("batch_id").distinct(), "batch_id", "left_anti")
+    new = materialize(new.select("batch_id", "passed"), f"{silver}/_runs/{uuid.uuid4().hex}")
+    write_batches(clean_transactions(of_batches(bronze_rows, new.where("passed"))), clean_path)
+    totals = batch_totals(of_batches(read_sales_clean(spark, clean_path), new))
+    new.select("batch_id").join(totals, "batch_id", "left").coalesce(8).write.mode("append").parquet(f"{silver}/_taken")
+    merge_totals(taken_batches(spark, silver).where("rows > 0")).write.mode("overwrite").parquet(f"{silver}/sales_aggregated")
+
+
 def incremental_load(
     spark: SparkSession, rows: DataFrame, rules: Sequence[Rule], silver: str
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.joins import bounded
 from tillflow.sources import fs
 
 
@@ -21,6 +22,18 @@ def mark_taken(batches: DataFrame, log: str) -> None:
     batches.select("batch_id").distinct().coalesce(1).write.mode("append").parquet(log)
 
 
+def of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of the given batches.
+
+    Batches are numbered as they land, so the range of their numbers already
+    keeps most other partitions from being read.
+    """
+    least, greatest = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if least is None:
+        return rows.where(F.lit(False))
+    return rows.where(F.col("batch_id").between(least, greatest)).join(bounded(batches.select("batch_id")), "batch_id", "left_semi")
+
+
 def write_batches(rows: DataFrame, path: str) -> None:
     """Write the rows of some batches, replacing what the same batches left before and nothing else."""
     (
