@@ -58,6 +58,21 @@ def test_pruning_loses_no_product(spread):
     assert (best == np.sort(products, axis=1)[:, -5:]).all()
 
 
+def test_queries_without_positive_products_prune_nothing():
+    """One opposed and one zero query among many whose directions are close to all vectors."""
+    rng = np.random.default_rng(2)
+    vectors = np.floor(256 * (10 + 0.05 * rng.normal(size=(900, 8))) * rng.lognormal(size=(900, 1)))
+    vectors[450], vectors[870] = -vectors[450], 0
+    vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
+    queries = np.union1d(np.arange(0, 900, 30), np.flatnonzero(vectors[:, 0] <= 0))
+    best = np.full((len(queries), 5), np.iinfo(np.int64).min)
+    for start in range(0, 900, 100):
+        list(Bucket(np.arange(start, start + 100), vectors[start : start + 100]).search(queries, vectors[queries], best))
+    products = vectors[queries] @ vectors.T
+    products[np.arange(len(queries)), queries] = -np.inf
+    assert (best == np.sort(products, axis=1)[:, -5:]).all()
+
+
 def test_products_beyond_exact_doubles(spark):
     vectors = [[1e7, 1.0], [1e7, 2.0], [1e7, 3.0]]
     rows = top_products(table(spark, vectors), "vec_id", "embedding", F.col("vec_id") == 0).orderBy("rank").collect()

@@ -64,9 +64,10 @@ class Bucket:
         needed = np.where(best[:, 0] > 0, best[:, 0] * (1 - 1e-9), -np.inf)
         reach = lengths * self.lengths[0]
         open_queries = np.flatnonzero(needed <= reach)
-        cosine = np.where(needed > 0, needed / np.maximum(reach, 1e-300), 0)
+        # A query without k positive products may still be improved on from any direction.
+        cosine = np.where(needed > 0, needed / np.maximum(reach, 1e-300), -1)
         if len(open_queries) and np.median(cosine[open_queries]) >= COORDINATE_PRUNING_FROM:
-            groups = [(np.array([q]), self._by_coordinate(queries[q] / lengths[q], cosine[q])) for q in open_queries]
+            groups = [(np.array([q]), self._by_coordinate(queries[q] / max(lengths[q], 1e-300), cosine[q])) for q in open_queries]
         else:
             groups = []
             for start in range(0, len(open_queries), QUERIES_AT_ONCE):
