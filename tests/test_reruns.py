@@ -87,3 +87,11 @@ def test_csv_files_with_another_header_fail(spark, scratch):
 
 def test_one_carriage_return_is_dropped(spark):
     assert spark.createDataFrame([("x\r\r",)], "line string").select(strip_cr(F.col("line"))).first()[0] == "x\r"
+
+
+def test_orders_without_a_city_get_a_forecast(spark):
+    from tillflow.operators.models import forecast_next_week
+
+    daily = spark.sql("SELECT city, date_add(DATE'2026-01-05', CAST(id AS int)) AS order_date, 10.0D + id AS daily_revenue FROM range(14), VALUES (NULL), ('ULM') AS c(city)")
+    found = {(r.city, r.forecast_date.day): r.forecast_revenue for r in forecast_next_week(daily).collect()}
+    assert found == {(city, 19 + k): 24.0 + k for city in (None, "ULM") for k in range(7)}

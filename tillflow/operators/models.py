@@ -92,29 +92,30 @@ def forecast_next_week(daily: DataFrame, horizon: int = 7, origin: str = "2026-0
     below zero. All steps are aggregations per city.
     """
     x = F.datediff("order_date", F.to_date(F.lit(origin))).cast("double")
-    points = daily.select("city", "order_date", x.alias("x"), F.col("daily_revenue").alias("y"))
-    trend = linear_trend(points, "city", "x", "y")
+    # Cities inside a struct are equal when both are NULL, so orders without a city get a forecast too.
+    points = daily.select(F.struct("city").alias("series"), "order_date", x.alias("x"), F.col("daily_revenue").alias("y"))
+    trend = linear_trend(points, "series", "x", "y")
     resid = (
-        points.join(trend, "city", "left")
+        points.join(trend, "series", "left")
         .select(
-            "city",
+            "series",
             F.dayofweek("order_date").alias("dow"),
             (F.col("y") - F.coalesce(F.col("intercept") + F.col("slope") * F.col("x"), F.col("y"))).alias("r"),
         )
-        .groupBy("city", "dow")
+        .groupBy("series", "dow")
         .agg(F.avg("r").alias("seasonal"))
     )
     last = daily.agg(F.max("order_date")).collect()[0][0]
     if last is None:
         return daily.sparkSession.createDataFrame([], "city string, forecast_date date, forecast_revenue double")
-    means = points.groupBy("city").agg(F.avg("y").alias("_mean"))
+    means = points.groupBy("series").agg(F.avg("y").alias("_mean"))
     days_ahead = F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))
-    grid = trend.join(means, "city").select("*", F.explode(days_ahead).alias("forecast_date"))
+    grid = trend.join(means, "series").select("*", F.explode(days_ahead).alias("forecast_date"))
     fx = F.datediff("forecast_date", F.to_date(F.lit(origin))).cast("double")
     base = F.coalesce(F.col("intercept") + F.col("slope") * fx, F.col("_mean"))
-    out = grid.withColumn("dow", F.dayofweek("forecast_date")).join(resid, ["city", "dow"], "left")
+    out = grid.withColumn("dow", F.dayofweek("forecast_date")).join(resid, ["series", "dow"], "left")
     return out.select(
-        "city",
+        "series.city",
         "forecast_date",
         round2(F.greatest(base + F.coalesce(F.col("seasonal"), F.lit(0.0)), F.lit(0.0))).alias("forecast_revenue"),
     )
