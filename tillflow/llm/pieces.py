@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillflow.llm.word_memory import WordMemory
+
 SPACE = "▁"
 
-# Words whose ids, and piece pairs whose compatibility, a Python worker
-# remembers before it starts afresh.
-MEMO_WORDS = 300_000
+# Characters of words whose ids a Python worker remembers (about 300,000 words),
+# and piece pairs whose compatibility it remembers before it starts afresh.
+MEMO_CHARACTERS = 14_000_000
 MEMO_PAIRS = 300_000
 
 ENCODED = T.StructType(
@@ -73,7 +75,7 @@ class PieceCodec:
         # Characters that stand next to each other in some piece; text can be cut between all others.
         self.joined = {piece[k : k + 2] for piece in self.ids for k in range(len(piece) - 1)}
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[str, str]] = {}
+        self.words = WordMemory(self._word, MEMO_CHARACTERS)
 
     def _merged(self, text: str) -> list[str]:
         """The merge procedure itself, for short texts: the best-scored neighbours merge first, the leftmost of equals."""
@@ -131,18 +133,13 @@ class PieceCodec:
         return taken
 
     def _word(self, word: str) -> tuple[str, str]:
-        """Ids, joined by commas, and decoded text of a word with its leading space, remembered by word."""
+        """Ids, joined by commas, and decoded text of a word with its leading space."""
         stem = self.words.get(word[:-1]) if (SPACE + word)[-2:] not in self.joined else None
         if stem:  # only a mark was added to a known word
             mark = self._token_ids(word[-1])
-            ids, surface = f"{stem[0]},{','.join(map(str, mark))}", stem[1] + self._surface(mark)
-        else:
-            coded = [i for token in self.tokenize(SPACE + word) for i in self._token_ids(token)]
-            ids, surface = ",".join(map(str, coded)), self._surface(coded)
-        if len(self.words) >= MEMO_WORDS:
-            self.words.clear()
-        found = self.words[word] = (ids, surface)
-        return found
+            return f"{stem[0]},{','.join(map(str, mark))}", stem[1] + self._surface(mark)
+        coded = [i for token in self.tokenize(SPACE + word) for i in self._token_ids(token)]
+        return ",".join(map(str, coded)), self._surface(coded)
 
     def _token_ids(self, token: str) -> list[int]:
         return [self.ids[token]] if token in self.ids else [self.byte_ids[b] for b in token.encode()]
@@ -162,10 +159,7 @@ class PieceCodec:
         """The ids of a text, joined by commas, and the text that they decode to."""
         if not text:
             return "", ""
-        known, coded = self.words, []
-        for word in self._words_of(text):
-            coded.append(known.get(word) or self._word(word))
-        ids, surfaces = zip(*coded)
+        ids, surfaces = zip(*map(self.words.__getitem__, self._words_of(text)))
         return ",".join(ids), "".join(surfaces)[1:]
 
     def encode(self, text: str) -> list[int]:
