@@ -134,7 +134,7 @@ class PieceCodec:
 
     def _word(self, word: str) -> tuple[str, str]:
         """Ids, joined by commas, and decoded text of a word with its leading space."""
-        stem = self.words.get(word[:-1]) if (SPACE + word)[-2:] not in self.joined else None
+        stem = self.words.known(word[:-1]) if (SPACE + word)[-2:] not in self.joined else None
         if stem:  # only a mark was added to a known word
             mark = self._token_ids(word[-1])
             return f"{stem[0]},{','.join(map(str, mark))}", stem[1] + self._surface(mark)

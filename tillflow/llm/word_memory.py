@@ -24,6 +24,10 @@ class WordMemory(dict):
         self.held = 0
         self.older: dict[str, Any] = {}
 
+    def known(self, word: str) -> Any:
+        """What is held for a word, or None."""
+        return self.get(word) or self.older.get(word)
+
     def __missing__(self, word: str) -> Any:
         found = self.older.get(word)
         if found is None:
