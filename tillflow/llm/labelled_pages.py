@@ -31,7 +31,7 @@ LABELLED_PAGES = (
     <div class="post"><article><!--main--><header><h1>A walk to the old mill</h1></header><section><p>The path starts behind the church and follows the brook.</p>
     <p>After the second bridge it gets steep, <a href="/map">as the map shows</a>, and <em>slippery</em> when wet.</p></section><!--/main-->
     <div class="adverts">Boots for every path, now with free laces</div><!--main--><p>The mill has been closed since the flood.</p>
-    <figure><img src="m.jpg"><figcaption>The wheel in March</figcaption></figure><!--/main--><footer class="meta">Posted in Walks, three replies</footer></article></div>
+    <figure class="media"><img src="m.jpg"><figcaption>The wheel in March</figcaption></figure><!--/main--><footer class="meta">Posted in Walks, three replies</footer></article></div>
     <div class="reply respond">Leave a reply below, all fields are needed</div>
     <aside><div class="widget">Archive: May, June, July and August</div></aside>
     <div class="popup consent">Please agree to our terms before you go on reading</div><div class="disclaimer notice">No liability for wet feet</div></body></html>""",
@@ -46,4 +46,13 @@ LABELLED_PAGES = (
     """<html><body><header><a href="/">Garden letters</a></header><div class="entry"><!--main--><div><h2>Pruning pears</h2></div><div class="text"><div>Wait for a dry day in
     late winter.</div><div>Cut above a bud that points outwards.</div><div><div>Leave the short spurs, as they bear the fruit.</div></div></div>
     <div>Burn what is ill.</div><!--/main--></div><div class="sidebar"><div>Seeds by post</div></div><footer>Imprint</footer></body></html>""",
+    """<html><body><div class="masthead"><a href="/">Island post</a></div><div class="main-nav"><a href="/n">News</a> <a href="/t">Trade</a></div>
+    <div class="toolbar"><a href="/p">Print</a> <a href="/m">Mail</a> <button>Larger type</button></div><div class="page-body"><!--main--><h1>The ferry gets a new engine</h1>
+    <p>It was built in the yard across the sound and fitted within a month.</p><p>The old one goes to the museum.</p><!--/main--></div>
+    <div class="related-posts"><a href="/1">Ferry fares rise again</a></div><div class="pagination">Page one of two</div><div class="social-media">Follow us on all channels</div>
+    <div id="disqus_thread" class="disqus"><p>I had hoped for a quieter one, to be honest.</p></div><div class="colophon">Set in Garamond and printed on the island</div></body></html>""",
+    """<html><body><div class="topnav"><a href="/">Mountain club</a></div><div class="skip-link">Skip to the content</div><main><!--main--><header><h1>Huts open in June</h1></header>
+    <p>Snow lies late this year, so the upper huts stay closed for two more weeks.</p><p>Bring your own blankets.</p><!--/main--></main>
+    <div class="discussion"><p>Does that hold for the northern hut as well?</p><p>Yes, I asked the keeper.</p></div><div class="responses">Two readers have answered so far</div>
+    <div class="newsletter-signup">Get the hut report by mail each week</div><div class="copyright">All pictures by members of the club</div></body></html>""",
 )
