@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillflow.llm.tiles import pack_blocks
 from tillflow.llm.top_products import Bucket, top_products
 from tillflow.llm.vector_dedup import near_duplicate_vectors
 
@@ -97,6 +98,21 @@ def test_near_duplicate_vectors_match_brute_force(spark):
         assert (row.n_links, row.component_id, row.kept) == (len(links[i]), component[i], component[i] == i)
 
 
+@pytest.mark.parametrize("partitions", [4, 200])
+def test_blocks_do_not_depend_on_the_partitions(spark, scratch, partitions):
+    vectors = spark.range(1000).select("id", F.lit(1).cast("long").alias("extra"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        blocks = pack_blocks(vectors.repartition(partitions), [F.col("id").desc()], str(scratch), rows=300).orderBy("block").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    ids = [np.frombuffer(b.ids, np.int64) for b in blocks]
+    assert [len(x) for x in ids] == [300, 300, 300, 100]
+    assert np.concatenate(ids).tolist() == list(range(999, -1, -1))
+    assert (np.frombuffer(blocks[0].vectors).reshape(-1, 2)[:, 0] == ids[0]).all()
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     assert top_products(empty, "vec_id", "embedding", F.col("vec_id") == 0).count() == 0

@@ -2,28 +2,18 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tillflow.operators.dimensional import dense_keys
 from tillflow.session import materialize
 
 BLOCK_ROWS = 4096
 
-BLOCK = T.StructType(
-    [
-        T.StructField("part", T.IntegerType()),
-        T.StructField("place", T.LongType()),
-        T.StructField("dimension", T.IntegerType()),
-        T.StructField("ids", T.BinaryType()),
-        T.StructField("extra", T.BinaryType()),
-        T.StructField("vectors", T.BinaryType()),
-    ]
-)
+BLOCK = "number long, dimension int, ids binary, extra binary, vectors binary"
 
 
 def is_usable(vector: Column) -> Column:
@@ -39,47 +29,24 @@ def pack_blocks(vectors: DataFrame, order: list[Column], scratch: str, rows: int
     ``vectors`` has the columns ``id`` and ``extra`` (long) and ``vector`` (array of
     double). The blocks follow ``order``, so vectors close in it share a block.
     Each block holds its ids, extras and vectors as little-endian bytes
-    (int64, int64, and float64 row by row) and a ``block`` number from 0.
+    (int64, int64, and float64 row by row) and a ``block`` number from 0. Their
+    number depends on the vectors alone, not on how Spark partitions them.
     """
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list] = {}
-        place = 0
-
-        def block(dimension: int) -> pa.RecordBatch:
-            nonlocal place
-            part, ids, extra, values = zip(*waiting.pop(dimension))
-            place += 1
-            row = [part[0], place, dimension, *(np.concatenate(x).tobytes() for x in (ids, extra, values))]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                names=BLOCK.fieldNames(),
-            )
-
-        for batch in batches:
-            part, ids, extra = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "id", "extra"))
-            column = batch.column("vector")
-            sizes = column.value_lengths().to_numpy(zero_copy_only=False)
-            values = column.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(sizes)
-            for dimension in np.unique(sizes):
-                chosen = np.flatnonzero(sizes == dimension)
-                at = (ends[chosen] - dimension)[:, None] + np.arange(dimension)
-                for k in range(0, len(chosen), rows):
-                    some = chosen[k : k + rows]
-                    held = waiting.setdefault(int(dimension), [])
-                    held.append((int(part[0]), ids[some], extra[some], values[at[k : k + rows]].ravel()))
-                    if sum(len(x[1]) for x in held) >= rows:
-                        yield block(int(dimension))
-        for dimension in list(waiting):
-            yield block(dimension)
-
-    placed = vectors.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = placed.select(F.spark_partition_id().alias("part"), "id", "extra", "vector").mapInArrow(packed, BLOCK)
-    stored = materialize(blocks, f"{scratch}/blocks")
+    def packed(vectors: pa.Table) -> pa.Table:
+        vectors = vectors.sort_by("position").combine_chunks()
+        row = {name: vectors.column(name)[:1] for name in ("number", "dimension")}
+        for name, values, kind in (("ids", "id", np.int64), ("extra", "extra", np.int64)):
+            row[name] = pa.array([vectors.column(values).to_numpy().astype(kind).tobytes()], pa.binary())
+        components = pa.compute.list_flatten(vectors.column("vector"))
+        return pa.table(row | {"vectors": pa.array([components.to_numpy().astype(np.float64).tobytes()], pa.binary())})
+
+    numbered = dense_keys(vectors.select("id", "extra", "vector"), order, "position", f"{scratch}/numbered")
+    placed = numbered.select("*", F.size("vector").alias("dimension"), F.floor((F.col("position") - 1) / rows).alias("number"))
+    stored = materialize(placed.groupBy("number", "dimension").applyInArrow(packed, BLOCK), f"{scratch}/blocks")
     # Two numbers for each few thousand vectors: small enough for one sorted task.
-    numbers = stored.select("part", "place", (F.row_number().over(Window.orderBy("part", "place")) - 1).alias("block"))
-    return stored.join(numbers, ["part", "place"]).drop("part", "place")
+    numbers = stored.select("number", "dimension", (F.row_number().over(Window.orderBy("number", "dimension")) - 1).alias("block"))
+    return stored.join(numbers, ["number", "dimension"]).drop("number")
 
 
 def unpack(column: pa.Array, k: int, kind: type) -> np.ndarray:
