@@ -134,22 +134,27 @@ def late_arrival_report(rows: DataFrame, late_after_days: int = 3) -> DataFrame:
     )
 
 
-def city_name_variants(rows: DataFrame, city_list: DataFrame) -> DataFrame:
-    """Rejected city spellings, the listed city each most plausibly means, and their rows.
+def name_variants(rows: DataFrame, column: str, listing: DataFrame, listed: str) -> DataFrame:
+    """Names that aren't in a list (``text``), the listed name each most plausibly means (``canonical``), and their rows.
 
     Rows are first reduced to one row per distinct text (a partial
     aggregation); only those distinct texts go through the normalizing UDF.
     """
-    names = city_list.select("city_name")
+    names = listing.select(F.col(listed).alias("name"))
     per_text = (
-        rows.where(F.col("city").isNotNull())
-        .groupBy(F.col("city").alias("city_text"))
+        rows.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("text"))
         .agg(F.count(F.lit(1)).cast("long").alias("rows"))
-        .join(names, F.col("city_text") == F.col("city_name"), "left_anti")
+        .join(names, F.col("text") == F.col("name"), "left_anti")
     )
-    keys = names.groupBy(match_key("city_name").alias("_key")).agg(F.min("city_name").alias("canonical"))
-    keyed = per_text.withColumn("_key", match_key("city_text"))
-    return keyed.join(F.broadcast(keys), "_key", "left").select("city_text", "canonical", "rows")
+    keys = names.groupBy(match_key("name").alias("_key")).agg(F.min("name").alias("canonical"))
+    keyed = per_text.withColumn("_key", match_key("text"))
+    return keyed.join(bounded(keys), "_key", "left").select("text", "canonical", "rows")
+
+
+def city_name_variants(rows: DataFrame, city_list: DataFrame) -> DataFrame:
+    """Rejected city spellings, the listed city each most plausibly means, and their rows."""
+    return name_variants(rows, "city", city_list, "city_name").withColumnRenamed("text", "city_text")
 
 
 def gate_failures_by_day(gate: DataFrame, report: DataFrame, landings: DataFrame) -> DataFrame:

@@ -291,13 +291,13 @@ def reasons_column(flags: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(flags[n], F.lit(n)) for n in names]))
 
 
-def quarantine(
+def with_reasons(
     df: DataFrame,
     rules: Sequence[Rule],
     batch_cols: Sequence[str] = ("batch_id",),
     extra: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Every row failing a rule or an extra check, with the sorted names of all its reasons."""
+    """Every row with the sorted names of the rules and extra checks it fails, as ``reasons``."""
     row_rules, unique = _split(rules)
     out = flag_rows(df, row_rules)
     flags = {r.name: F.col(_flag(r)) for r in row_rules}
@@ -306,8 +306,17 @@ def quarantine(
         flags[unique.name] = F.col(_flag(unique))
     for name, cond in (extra or {}).items():
         flags[name] = F.coalesce(cond, F.lit(False))
-    reasons = reasons_column(flags)
-    return out.withColumn("reasons", reasons).where(F.size("reasons") > 0).select(*df.columns, "reasons")
+    return out.select(*df.columns, reasons_column(flags).alias("reasons"))
+
+
+def quarantine(
+    df: DataFrame,
+    rules: Sequence[Rule],
+    batch_cols: Sequence[str] = ("batch_id",),
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Every row failing a rule or an extra check, with the sorted names of all its reasons."""
+    return with_reasons(df, rules, batch_cols, extra).where(F.size("reasons") > 0)
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

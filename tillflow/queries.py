@@ -30,7 +30,7 @@ from tillflow.operators.quality import (
     quarantine,
     repeated_value_counts,
 )
-from tillflow.plans import channels, releases
+from tillflow.plans import channels, held_batches, releases
 from tillflow.plans.dated_fact import store_by_date
 from tillflow.plans.key_register import load_new_batches, member_report
 from tillflow.plans.medallion import MedallionLayout, RunStopped, medallion_run as _medallion_run, run_status
@@ -157,16 +157,27 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return gate_report(pos, _rules(spark, folder), f"{new_run_folder(spark, 'gate')}/gate")
 
 
+def _unreadable_date() -> Column:
+    return F.col("order_date").isNotNull() & parse_date_text("order_date").isNull()
+
+
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed row breaking a batch rule or holding unreadable date text, with reasons."""
     from tillflow.session import materialize
 
     pos = read_pos_orders(spark, folder)
-    bad_date = F.col("order_date").isNotNull() & parse_date_text("order_date").isNull()
-    rows = quarantine(pos, _rules(spark, folder), extra={"order_date_invalid": bad_date})
+    rows = quarantine(pos, _rules(spark, folder), extra={"order_date_invalid": _unreadable_date()})
     return materialize(rows, f"{new_run_folder(spark, 'quarantine')}/quarantine")
 
 
+def repair_held_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the batches that the gate holds back, release their sound rows and report each batch."""
+    pos, rules, store = read_pos_orders(spark, folder), _rules(spark, folder), new_run_folder(spark, "held_batches")
+    gate = gate_report(pos, rules, f"{store}/gate")
+    cities, products = read_city_list(spark, folder), read_product_list(spark, folder)
+    return held_batches.repair_held_batches(spark, pos, gate, rules, cities, products, store, {"order_date_invalid": _unreadable_date()})
+
+
 def check_not_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per column of the landed orders."""
     return null_counts(read_pos_orders(spark, folder))
