@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, pos_frame, ts
+from tillflow.operators.backtest import forecast_backtest
 from tillflow.operators.current import current_orders, latest_versions
 from tillflow.operators.intervals import revenue_restatement, rolling_active_customers
+from tillflow.operators.models import forecast_next_week
 from tillflow.operators.quality import batch_rules
+from tillflow.operators.reports import daily_revenue_running_total
 from tillflow.plans.order_history import merge_history, order_versions
 
 
@@ -59,6 +62,31 @@ def test_restated_revenue_equals_recomputing_each_close(spark):
     assert found == bag(expected)
 
 
+def test_backtest_equals_forecasting_at_each_close(spark, scratch):
+    rng, rows = random.Random(8), []
+    for day in range(1, 29):
+        for order_id in {rng.randrange(200) for _ in range(12)}:
+            ordered = rng.choice([f"2026-01-{rng.randint(max(1, day - 9), day):02}", None])
+            rows.append((order_id, 1, "Lamp", rng.choice(["Bonn", "Ulm", None]), rng.choice([2.5, 1.005, -1.0]), rng.choice([1, 2]), ordered, day, landing(1, day, day % 3)))
+    rows.append((500, 1, "Lamp", "Bonn", 90.0, 1, "2026-01-11", 90, landing(1, 12)))  # lands exactly at a close: not yet known there
+    frame = pos_frame(spark, rows)
+    found = forecast_backtest(frame, min(r[8] for r in rows), max(r[8] for r in rows), scratch)
+    daily = lambda known: daily_revenue_running_total(current_orders(latest_versions(known)))
+    actual = {(r.city, r.order_date): r.daily_revenue for r in daily(frame).collect()}
+    week = lambda revenue, city, first: sum(revenue.get((city, first + timedelta(k)), 0) for k in range(7))
+    expected = []
+    for close in (date(2026, 1, d) for d in (5, 12, 19, 26)):
+        known = daily(frame.where(F.col("landed_at") < F.lit(landing(1, close.day))))
+        past = {(r.city, r.order_date): r.daily_revenue for r in known.collect()}
+        forecast = {(r.city, r.forecast_date): r.forecast_revenue for r in forecast_next_week(known).collect()}
+        first = min(day for _, day in forecast)
+        if first + timedelta(6) <= max(day for _, day in actual):
+            for city in {city for city, _ in forecast}:
+                expected.append((close, city, first, *(round(x, 2) for x in (week(forecast, city, first), week(actual, city, first), week(past, city, first - timedelta(7))))))
+    assert found.columns == ["close_date", "city", "first_day", "forecast_revenue", "actual_revenue", "naive_revenue"]
+    assert len(expected) == 9 and bag(found.collect()) == bag(expected)
+
+
 # Made-up versions: order 1 changes, repeats and returns to its first values; batch 5 repeats an id and is held back.
 SENT = [
     (1, 7, "Lamp", "Bonn", 2.0, 1, None, 1, ts(1)),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import round2, sql_sum_money
@@ -84,16 +86,17 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 42, max_iter: int
     )
 
 
-def forecast_next_week(daily: DataFrame, horizon: int = 7, origin: str = "2026-01-01") -> DataFrame:
+def forecast_next_week(daily: DataFrame, horizon: int = 7, origin: str = "2026-01-01", by: Sequence[str] = ()) -> DataFrame:
     """Per city, forecast daily revenue for the ``horizon`` days after the last order date.
 
     The forecast is the city's linear trend at the day plus the city's mean
     residual for that weekday (a trend-plus-weekly-seasonality model), never
-    below zero. All steps are aggregations per city.
+    below zero. All steps are aggregations per city. With ``by``, each value of
+    these columns is forecast by itself, from its own last order date on.
     """
     x = F.datediff("order_date", F.to_date(F.lit(origin))).cast("double")
     # Cities inside a struct are equal when both are NULL, so orders without a city get a forecast too.
-    points = daily.select(F.struct("city").alias("series"), "order_date", x.alias("x"), F.col("daily_revenue").alias("y"))
+    points = daily.select(F.struct(*by, "city").alias("series"), "order_date", x.alias("x"), F.col("daily_revenue").alias("y"))
     trend = linear_trend(points, "series", "x", "y")
     resid = (
         points.join(trend, "series", "left")
@@ -105,19 +108,22 @@ def forecast_next_week(daily: DataFrame, horizon: int = 7, origin: str = "2026-0
         .groupBy("series", "dow")
         .agg(F.avg("r").alias("seasonal"))
     )
-    last = daily.agg(F.max("order_date")).collect()[0][0]
-    if last is None:
-        return daily.sparkSession.createDataFrame([], "city string, forecast_date date, forecast_revenue double")
-    means = points.groupBy("series").agg(F.avg("y").alias("_mean"))
-    days_ahead = F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))
+    means = points.groupBy("series").agg(F.avg("y").alias("_mean"), F.max("order_date").alias("_last"))
+    # One row per series: small enough for one task.
+    together = Window.partitionBy(*[F.col(f"series.{c}") for c in by] or [F.lit(0)])
+    means = means.withColumn("_last", F.max("_last").over(together))
+    days_ahead = F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))
     grid = trend.join(means, "series").select("*", F.explode(days_ahead).alias("forecast_date"))
     fx = F.datediff("forecast_date", F.to_date(F.lit(origin))).cast("double")
     base = F.coalesce(F.col("intercept") + F.col("slope") * fx, F.col("_mean"))
     out = grid.withColumn("dow", F.dayofweek("forecast_date")).join(resid, ["series", "dow"], "left")
+    # The last digits of a fit depend on the order of its sums; without them a forecast on a half cent always rounds alike.
+    forecast = F.round(F.greatest(base + F.coalesce(F.col("seasonal"), F.lit(0.0)), F.lit(0.0)), 8)
     return out.select(
+        *[f"series.{c}" for c in by],
         "series.city",
         "forecast_date",
-        round2(F.greatest(base + F.coalesce(F.col("seasonal"), F.lit(0.0)), F.lit(0.0))).alias("forecast_revenue"),
+        round2(forecast).alias("forecast_revenue"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import parse_date_text
-from tillflow.operators import audit, customers, intervals, models, reports, robust, sketches
+from tillflow.operators import audit, backtest, customers, intervals, models, reports, robust, sketches
 from tillflow.operators.cleaning import aggregate_sales as _aggregate_sales
 from tillflow.operators.cleaning import clean_transactions as _clean_transactions
 from tillflow.operators.current import current_orders, latest_versions
@@ -565,6 +565,12 @@ def revenue_forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
     return models.forecast_next_week(reports.daily_revenue_running_total(current(spark, folder)))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly forecast made anew at every past Monday, beside the revenue that came."""
+    first, last = read_pos_orders(spark, folder).agg(F.min("landed_at"), F.max("landed_at")).first()
+    return backtest.forecast_backtest(_passing(spark, folder), first, last, new_run_folder(spark, "backtest"))
+
+
 # --- CSV exports and the generator ---------------------------------------
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
