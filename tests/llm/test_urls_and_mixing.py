@@ -71,5 +71,25 @@ def test_mix_is_repeatable_and_repeats_rows(spark, sources):
     assert all(words.get(i, 0) == r.taken for i, r in first.items())
 
 
+def test_documents_are_taken_as_often_as_their_chances_say(spark):
+    sizes = [1] * 120 + [10] * 120 + [60] * 60
+    table = mix_table(spark, {"a": [2050, 2050, 2050], "b": sizes}).cache()
+    source_size, runs = sum(sizes), 12
+    taken = {1: 0, 10: 0, 60: 0}
+    for seed in range(runs):
+        rows = mix_sources(table, "doc_id", "text", "source", seed).filter("source_size = %d" % source_size).collect()
+        for row in rows:
+            taken[row.size] += row.taken // row.size
+    factor = rows[0].target / source_size
+    chance, mean = factor % 1, source_size / len(sizes)
+    grown = {n: n / (n + mean) for n in taken}
+    mean_growth = sum(grown[n] * n for n in sizes) / source_size
+    for n, times in taken.items():
+        expected = factor // 1 + chance * (1 + (1 - chance) * (grown[n] - mean_growth) / 2)
+        assert times / runs / sizes.count(n) == pytest.approx(expected, abs=0.06)
+    assert taken[60] / 60 > taken[10] / 120 > taken[1] / 120
+    assert sum(n * times for n, times in taken.items()) / runs == pytest.approx(rows[0].target, rel=0.01)
+
+
 def test_empty_mix(spark):
     assert mix_sources(mix_table(spark, {}), "doc_id", "text", "source").count() == 0

@@ -1,10 +1,11 @@
 """Mix sources to target weights with Pareto order sampling.
 
-A document of a source that must grow or shrink by the factor r is expected r
-times in the mix. Its whole part is certain; the rest is its inclusion
-probability p in one further draw. For that draw the documents of a source are
-ranked by random odds over inclusion odds, (u / (1 - u)) / (p / (1 - p)), and
-taken in rank order until the source's words reach its target.
+The words of a source that must grow or shrink by the factor r are expected r
+times in the mix. The whole part of r is certain for each document; the rest c is
+left to one further draw, in which longer documents have better chances. For
+that draw the documents of a source are ranked by random odds over inclusion
+odds, (u / (1 - u)) / (p / (1 - p)), and taken in rank order until the source's
+words reach its target.
 """
 
 from __future__ import annotations
@@ -65,6 +66,25 @@ def source_targets(sizes: DataFrame, scratch: str) -> DataFrame:
     )
 
 
+def inclusion(chance: Column, size: Column, mean_size: Column, mean_growth: Column) -> Column:
+    """A document's inclusion probability, between 0 and 1 and growing with its size.
+
+    It lies around ``chance``, by at most half of ``chance * (1 - chance)``. As
+    ``mean_growth`` is the mean of :func:`growth` over the source's words, the
+    words expected are ``chance`` times the source's, whatever its sizes.
+    """
+    return chance * (1 + (1 - chance) * (growth(size, mean_size) - mean_growth) / 2)
+
+
+def growth(size: Column, mean_size: Column) -> Column:
+    """From 0 for an empty document through a half for one of mean size towards 1."""
+    return F.coalesce(F.try_divide(size, size + mean_size), F.lit(0.0))
+
+
+def _odds(probability: Column) -> Column:
+    return probability / (1 - probability)
+
+
 def _uniform(document: Column, seed: int) -> Column:
     """A draw from the open interval (0, 1) that depends on the id and the seed alone."""
     return (F.shiftrightunsigned(F.xxhash64(document, F.lit(seed)), 12).cast("double") + 0.5) / F.lit(float(2**52))
@@ -90,8 +110,15 @@ class Mix:
             F.floor(factor).alias("certain"),
             (factor - F.floor(factor)).alias("chance"),
             F.ceil(F.col("documents") / CELL_DOCUMENTS).alias("cells"),
+            (F.col("source_size") / F.col("documents")).alias("mean_size"),
         )
-        targets = materialize(targets, f"{scratch}/targets")
+        targets = materialize(targets, f"{scratch}/means")
+        same = F.col("source").eqNullSafe(F.col("of"))
+        grown = F.sum(growth(F.col("size"), F.col("mean_size")) * F.col("size"))
+        # Rounded, as the last digits of a sum depend on its order.
+        mean_growth = F.coalesce(F.round(F.try_divide(grown, F.sum("size")), 9), F.lit(0.0)).alias("mean_growth")
+        means = sized.join(targets.select(F.col("source").alias("of"), "mean_size"), same).groupBy("of").agg(mean_growth)
+        targets = materialize(targets.join(means, same).drop("of"), f"{scratch}/targets")
 
         drawn = self._draws(sized, targets)
         cells = drawn.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
@@ -113,25 +140,29 @@ class Mix:
     def _draws(self, documents: DataFrame, sources: DataFrame) -> DataFrame:
         """Add each document's source row, its draw and its rank cell.
 
-        Within a source the rank rises with the draw, so equal steps of the draw
-        cut the rank order into cells of about ``CELL_DOCUMENTS`` documents.
+        The inclusion odds of a source's documents are between half and twice those
+        of its ``chance``. Taken relative to these, the rank turns back into a number
+        between 0 and 1 of which no step holds over twice its share of the
+        documents. Equal steps so cut the rank order into cells of at most about
+        twice ``CELL_DOCUMENTS``.
         """
         named = sources.withColumnRenamed("source", "source_name")
         return (
             documents.join(named, F.col("source").eqNullSafe(F.col("source_name")))
             .drop("source_name")
-            .withColumn("draw", _uniform(F.col("document"), self.seed))
-            .withColumn("cell", F.floor(F.col("draw") * F.col("cells")))
+            .withColumn("inclusion", inclusion(F.col("chance"), F.col("size"), F.col("mean_size"), F.col("mean_growth")))
+            .withColumn("rank", F.when(F.col("chance") > 0, F.try_divide(_odds(_uniform(F.col("document"), self.seed)), _odds(F.col("inclusion")))))
+            .withColumn("relative", F.coalesce(F.col("rank") * _odds(F.col("chance")), F.lit(0.0)))
+            .withColumn("cell", F.floor(F.col("relative") / (1 + F.col("relative")) * F.col("cells")))
         )
 
     @staticmethod
     def _fill(drawn: DataFrame) -> DataFrame:
         """Documents taken from each source's last cell: in rank order, each that still fits."""
-        odds = (F.col("draw") / (1 - F.col("draw"))) / (F.col("chance") / (1 - F.col("chance")))
         ranked = (
             drawn.filter((F.col("cell") == F.col("last_cell")) & (F.col("chance") > 0))
             .groupBy("source")
-            .agg(F.sort_array(F.collect_list(F.struct(odds.alias("rank"), "document", "size"))).alias("ranked"), F.first("room").alias("room"))
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "document", "size"))).alias("ranked"), F.first("room").alias("room"))
         )
         start = F.struct(F.col("room").alias("room"), F.expr("slice(ranked, 1, 0)").alias("taken"))
         filled = F.aggregate(
@@ -149,7 +180,7 @@ class Mix:
         )
 
     def copies(self, documents: DataFrame) -> DataFrame:
-        """Add ``copies``, how often the mix takes the document, to rows with ``document`` and ``source``.
+        """Add ``copies``, how often the mix takes the document, to rows with ``document``, ``source`` and ``size``.
 
         The source's ``source_size`` and ``target`` are added too.
         """
@@ -191,7 +222,8 @@ def repeat_to_mix(documents: DataFrame, id_column: str, text_column: str, source
     spark = documents.sparkSession
     scratch = new_run_folder(spark, "mix")
     keys = [F.col(id_column).alias("document"), F.col(source_column).alias("source")]
-    sized = materialize(documents.select(*keys, word_count(F.col(text_column)).alias("size")), f"{scratch}/sizes")
+    keys.append(word_count(F.col(text_column)).alias("size"))
+    sized = materialize(documents.select(*keys), f"{scratch}/sizes")
     rows = documents.select(F.struct("*").alias("row"), *keys)
     mixed = Mix(spark, sized, seed, scratch).copies(rows)
     return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")

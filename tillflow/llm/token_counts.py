@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillflow.llm.word_memory import ENTRY_CHARACTERS
 from tillflow.session import materialize, new_run_folder
 from tillflow.sources.fs import has_data
 
 COUNTS_SCHEMA = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
 
-# Word counts that a Python worker remembers between texts before it starts afresh.
-MEMO_WORDS = 600_000
+# Characters of the words whose counts a Python worker remembers before it starts afresh.
+MEMO_CHARACTERS = 40_000_000
 
 
 def text_digest(text: Column) -> Column:
@@ -49,6 +50,7 @@ class WordTokenCounter:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word: dict[str, int | None] = {}
+        self.held = 0
 
     def _encoded(self, texts: list[str]) -> list[int]:
         return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -58,11 +60,13 @@ class WordTokenCounter:
         known = self.by_word
         new = list({w for w in words if w not in known})
         if new:
-            if len(known) > MEMO_WORDS:
+            if self.held > MEMO_CHARACTERS:
                 known.clear()
+                self.held = 0
                 new = list(set(words))
             known.update(zip(new, self._encoded([" " + w for w in new])))
             known.update((w, None) for w in new if not w or w[-1].isspace())
+            self.held += sum(map(len, new)) + ENTRY_CHARACTERS * len(new)
         if first[-1:].isspace() or not first and words:
             return self._encoded([text])[0]
         try:
