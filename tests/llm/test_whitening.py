@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tillflow.llm.queries import whitened_vectors
 from tillflow.llm.whitening import eigenvectors, whiten_vectors
 
 SCHEMA = "vec_id long, vector array<double>, component int, n string"
@@ -69,3 +70,14 @@ def test_tables_without_spread(spark):
     assert whiten_vectors(table(spark, [[3, 4]] * 5), "vec_id", "vector").count() == 0
     flat = whiten_vectors(table(spark, [[0, 1], [4, 1]]), "vec_id", "vector").collect()
     assert sorted(abs(r.whitened) for r in flat) == [1, 1] and {(r.component, r.deviation, r.explained) for r in flat} == {(1, 16, 1.0)}
+
+
+def test_embeddings_with_non_finite_entries_take_no_part(spark, scratch):
+    sound = np.random.default_rng(4).normal(size=(20, 3)).round(3)
+    odd = [[float("nan"), 0.5, 0.5], [0.5, float("inf"), 0.5], [0.5, 0.5, float("-inf")], [0.5, None, 0.5], None]
+    rows = [(i, v if v is None else [x if x is None else float(x) for x in v]) for i, v in enumerate([*sound, *odd])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = whitened_vectors(spark, scratch).collect()
+    steps = np.floor(1024 * sound).astype(int) + 100_000
+    exact = ((20 * steps - steps.sum(axis=0)) ** 2).sum(axis=1)
+    assert {(r.vec_id, r.n, r.deviation) for r in found} == {(i, 20, x) for i, x in enumerate(exact.tolist())}
