@@ -46,3 +46,9 @@ def test_small_dimension_lookup_is_broadcast(spark):
     dim = spark.createDataFrame([("X", 1)], "city_name string, city_id long")
     joined = lookup_key(fact, dim, "city", "city_name", "city_id", dim_rows=1)
     assert "BroadcastHashJoin" in plan(joined)
+
+
+def test_distinct_values_are_counted_for_repeated_orders_only(spark):
+    text = plan(q.duplicate_order_report(spark, data_dir("sf0.001")))
+    # The copies of rows that counting distinct values makes are above the join that leaves the others out.
+    assert "LeftSemi" in text[text.index("Expand") :]

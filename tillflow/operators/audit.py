@@ -31,9 +31,14 @@ def duplicate_order_report(rows: DataFrame) -> DataFrame:
     A version is a distinct combination of the source columns, NULL equal to
     NULL and NaN to NaN (grouping semantics). Some batch holds the id twice
     exactly when the id has more rows than batches.
+
+    Counting distinct values copies every row several times, so only the rows of
+    ids that were found to be repeated get there.
     """
+    known = rows.where(F.col("order_id").isNotNull())
+    repeated = known.groupBy("order_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("order_id")
     per = (
-        rows.where(F.col("order_id").isNotNull())
+        known.join(repeated.hint("shuffle_hash"), "order_id", "left_semi")
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -43,7 +48,7 @@ def duplicate_order_report(rows: DataFrame) -> DataFrame:
             F.max("landed_at").alias("last_landed_at"),
         )
     )
-    return per.where(F.col("rows") > 1).select(
+    return per.select(
         "order_id",
         F.col("rows").cast("long").alias("rows"),
         F.col("batches").cast("long").alias("batches"),
