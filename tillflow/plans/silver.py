@@ -158,7 +158,7 @@ def reprocess_batches(
 
     Passing batches get their partitions overwritten; a chosen batch that now
     fails (or keeps no row) has its partition emptied with a static
-    ``INSERT OVERWRITE ... PARTITION``. Other batches are not touched.
+    ``INSERT OVERWRITE ... PARTITION``, if it has rows there at all. Other batches are not touched.
     ``table`` is the catalog name under which the dataset is registered;
     ``scratch`` receives the rebuilt rows before they replace the partitions.
     """
@@ -175,6 +175,8 @@ def reprocess_batches(
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     kept = materialize(clean, f"{scratch}/reprocess-{uuid.uuid4().hex}")
     kept_ids = {r[0] for r in kept.select("batch_id").distinct().collect()}
+    held = read_sales_clean(spark, clean_path).where(F.col("batch_id").isin(ids)).select("batch_id").distinct()
+    emptied = {r[0] for r in held.collect()} - kept_ids
     kept.createOrReplaceTempView("_tillflow_reprocess_rows")
     cols = ", ".join(c for c in CLEAN_COLUMNS if c != "batch_id")
     with_conf = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -185,7 +187,7 @@ def reprocess_batches(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id) "
                 f"SELECT {cols}, batch_id FROM _tillflow_reprocess_rows"
             )
-        for b in sorted(set(ids) - kept_ids):
+        for b in sorted(emptied):
             spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {b}) "
                 f"SELECT {cols} FROM _tillflow_reprocess_rows WHERE false"
