@@ -174,3 +174,11 @@ def test_texts_of_nul_characters_survive(spark, scratch):
     write_csv(spark.createDataFrame([(r[0], 1) for r in rows], "t string, n int"), scratch)
     back = read_csv(spark, scratch, spark.createDataFrame([], "t string, n int").schema)
     assert bag(back.select("t").collect()) == bag(rows)
+
+
+def test_written_files_are_bounded(spark, scratch, monkeypatch):
+    """A file is read by one task, so a large table must not end in a few large files."""
+    monkeypatch.setattr("tillflow.sources.csv.ROWS_PER_FILE", 10)
+    write_csv(spark.range(95).coalesce(1), f"{scratch}/csv")
+    back = read_csv(spark, f"{scratch}/csv")
+    assert len(back.inputFiles()) == 10 and back.count() == 95

@@ -21,6 +21,8 @@ from tillflow.session import materialize
 from tillflow.sources.tables import SOURCE_COLUMNS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A file whose values may hold line breaks is read by one task, so files are kept small.
+ROWS_PER_FILE = 500_000
 # Stand-in the reader returns for a quoted empty field. Texts of this character
 # alone are written with one more of it, and every such text loses one on reading.
 _EMPTY = "\u0000"
@@ -50,10 +52,10 @@ _READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headered, comma-separated UTF-8 CSV files, replacing the folder's content."""
+    """Write headered, comma-separated UTF-8 CSV files of bounded size, replacing the folder's content."""
     texts = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     escaped = {name: F.when(c.rlike(_ONLY_EMPTY), F.concat(c, F.lit(_EMPTY))).otherwise(c) for name, c in texts.items()}
-    df.withColumns(escaped).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    df.withColumns(escaped).write.mode("overwrite").options(**_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
