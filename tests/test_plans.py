@@ -1,10 +1,11 @@
 """Physical-plan properties that matter at scale."""
 
 from tests.conftest import data_dir
-from tests.helpers import pos_frame, ts
+from tests.helpers import bag, pos_frame, ts
 from tillflow import queries as q
 from tillflow.operators.cleaning import clean_transactions
 from tillflow.operators.dimensional import lookup_key
+from tillflow.sources.batch_log import write_batches
 from tillflow.sources.tables import read_pos_orders
 
 
@@ -52,3 +53,14 @@ def test_distinct_values_are_counted_for_repeated_orders_only(spark):
     text = plan(q.duplicate_order_report(spark, data_dir("sf0.001")))
     # The copies of rows that counting distinct values makes are above the join that leaves the others out.
     assert "LeftSemi" in text[text.index("Expand") :]
+
+
+def test_batches_that_are_sorted_out_are_written_without_a_shuffle(spark, scratch, monkeypatch):
+    rows = pos_frame(spark, [(k, 1, "a", "X", 1.0, 1, "2026-01-01", k % 3, ts(2)) for k in range(30)])
+    write_batches(rows, f"{scratch}/first")
+    hints, hint = [], type(rows).hint
+    monkeypatch.setattr(type(rows), "hint", lambda frame, name, *values: hints.append(name) or hint(frame, name, *values))
+    stored = spark.read.parquet(f"{scratch}/first")
+    write_batches(stored, f"{scratch}/second", sorted_out=True)
+    again = spark.read.parquet(f"{scratch}/second")
+    assert not hints and len(again.inputFiles()) <= len(stored.inputFiles()) and bag(again.collect()) == bag(stored.collect())

@@ -104,7 +104,7 @@ def clean_new_batches(spark: SparkSession, bronze_rows: DataFrame, gate: DataFra
     clean_path = f"{silver}/sales_clean"
     new = gate.join(taken_batches(spark, silver).select("batch_id").distinct(), "batch_id", "left_anti")
     new = materialize(new.select("batch_id", "passed"), f"{silver}/_runs/{uuid.uuid4().hex}")
-    write_batches(clean_transactions(of_batches(bronze_rows, new.where("passed"))), clean_path)
+    write_batches(clean_transactions(of_batches(bronze_rows, new.where("passed"))), clean_path, sorted_out=True)
     totals = batch_totals(of_batches(read_sales_clean(spark, clean_path), new))
     new.select("batch_id").join(totals, "batch_id", "left").coalesce(8).write.mode("append").parquet(f"{silver}/_taken")
     merge_totals(taken_batches(spark, silver).where("rows > 0")).write.mode("overwrite").parquet(f"{silver}/sales_aggregated")

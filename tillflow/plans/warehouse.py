@@ -42,7 +42,7 @@ def load_new_batches(spark: SparkSession, silver: str, namespace: str, location:
     ensure_namespace(spark, namespace, base)
     table, log = f"{namespace}.sales_clean", f"{base}/_loaded"
     new = materialize(not_taken(taken_batches(spark, silver).select("batch_id").distinct(), log), f"{base}/_runs/{uuid.uuid4().hex}")
-    write_batches(of_batches(read_sales_clean(spark, f"{silver}/sales_clean"), new), f"{base}/sales_clean")
+    write_batches(of_batches(read_sales_clean(spark, f"{silver}/sales_clean"), new), f"{base}/sales_clean", sorted_out=True)
     columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in CLEAN_SCHEMA.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({columns}) USING parquet PARTITIONED BY (batch_id) LOCATION '{base}/sales_clean'")
     spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")

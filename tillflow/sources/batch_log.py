@@ -34,11 +34,15 @@ def of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return rows.where(F.col("batch_id").between(least, greatest)).join(bounded(batches.select("batch_id")), "batch_id", "left_semi")
 
 
-def write_batches(rows: DataFrame, path: str) -> None:
-    """Write the rows of some batches, replacing what the same batches left before and nothing else."""
+def write_batches(rows: DataFrame, path: str, sorted_out: bool = False) -> None:
+    """Write the rows of some batches, replacing what the same batches left before and nothing else.
+
+    Rows read from a dataset that is partitioned by batch are ``sorted_out``: each of
+    its files holds one batch, so they give few files again without a shuffle.
+    """
+    placed = rows if sorted_out else rows.hint("rebalance", F.col("batch_id"))
     (
-        rows.hint("rebalance", F.col("batch_id"))
-        .write.mode("overwrite")
+        placed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
