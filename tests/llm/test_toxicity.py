@@ -77,3 +77,11 @@ def test_nothing_to_learn_from(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     assert train_toxicity(texts, "doc_id", "text", labels, "toxic").words == ()
     assert score_toxicity(texts, "doc_id", "text", labels.limit(0), "toxic").first().predicted == 0
+
+
+def test_known_words_count_after_the_memory_was_emptied(monkeypatch):
+    monkeypatch.setattr("tillflow.llm.toxicity.MEMO_CHARACTERS", 100)
+    landmarks = Landmarks(["abcdef"])
+    # The second text makes the words held too many, the third has a known word and a new one.
+    found = [landmarks.features([text])[0, 0] for text in ("abcdef", "one two three four", "abcdef five")]
+    assert found == [1, 0, 1] and landmarks.held <= 100
