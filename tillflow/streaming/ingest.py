@@ -30,6 +30,7 @@ from tillflow.operators.quality import Rule, passing_rows, quality_gate
 from tillflow.plans.silver import SALES_CLEAN_CTES_SQL
 from tillflow.session import materialize, new_run_folder
 from tillflow.sources import fs
+from tillflow.sources.batch_log import write_batches
 from tillflow.sources.bronze import MANIFEST_SCHEMA, read_bronze
 from tillflow.sources.tables import CLEAN_COLUMNS, CLEAN_SCHEMA
 
@@ -151,7 +152,7 @@ def ingest_batches(
         rows = read_bronze(spark, store).join(taken, "batch_id", "left_semi")
         gate = materialize(quality_gate(rows, rules), f"{scratch}/gate")
         clean = clean_transactions(passing_rows(rows, gate)).select(*CLEAN_COLUMNS)
-        _overwrite_partitions(clean, layout.silver, "batch_id")
+        write_batches(clean, layout.silver, sorted_out=True)
         _overwrite_partitions(
             gate.where(~F.col("passed")).select("batch_id", "row_count", "failed_rules", "failed_rows"),
             layout.rejected,
