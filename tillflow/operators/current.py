@@ -22,12 +22,17 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per non-NULL order_id: its latest version and the version count.
 
     The latest version has the greatest landed_at, then the greatest batch_id.
-    ``max_by`` is a partial aggregate, so an order re-sent many times is
-    combined map-side rather than sorted in one task.
+    ``max_by`` folds an order's versions one by one, however many there are. Hardly
+    any order has two versions in one task, so the rows are brought together
+    before they are folded: folding them first would only sort them once more.
+    The session's number of shuffle partitions is kept, as merged ones would be
+    too large to be sorted and grouped in memory.
     """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     payload = [c for c in SOURCE_COLUMNS if c != "order_id"] + ["batch_id", "landed_at"]
     latest = (
         rows.where(F.col("order_id").isNotNull())
+        .repartition(parts, "order_id")
         .groupBy("order_id")
         .agg(
             F.max_by(F.struct(*payload), F.struct("landed_at", "batch_id")).alias("_v"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.money import sql_mean_money, sql_sum_money
 from tillflow.operators.cleaning import CLEAN_TRANSACTIONS_SQL, aggregate_sales, batch_totals, clean_transactions, merge_totals
 from tillflow.operators.quality import GATE_CTES_SQL, Rule, passing_rows, quality_gate
-from tillflow.session import materialize
+from tillflow.session import materialize, small_scans
 from tillflow.sources import fs
 from tillflow.sources.batch_log import of_batches, write_batches
 from tillflow.sources.bronze import manifests, read_bronze
@@ -41,7 +41,8 @@ class SilverResult:
 
 def gate_report(rows: DataFrame, rules: Sequence[Rule], path: str) -> DataFrame:
     """Compute and store the per-batch gate report; returns the stored copy."""
-    return materialize(quality_gate(rows, rules), path)
+    with small_scans(rows.sparkSession):
+        return materialize(quality_gate(rows, rules), path)
 
 
 def read_sales_clean(spark: SparkSession, path: str) -> DataFrame:

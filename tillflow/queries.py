@@ -53,7 +53,7 @@ def _rules(spark: SparkSession, folder: str):
 def _passing(spark: SparkSession, folder: str) -> DataFrame:
     pos = read_pos_orders(spark, folder)
     # Stored once: the size check and the filter both read it.
-    gate = materialize(_quality_gate(pos, _rules(spark, folder)), new_run_folder(spark, "gate"))
+    gate = gate_report(pos, _rules(spark, folder), new_run_folder(spark, "gate"))
     return passing_rows(pos, gate)
 
 
