@@ -3,6 +3,7 @@
 from tests.helpers import bag, pos_frame, ts
 from tillflow.operators.current import latest_versions
 from tillflow.session import SORTED_BYTES, small_scans
+from tillflow.sources import bronze
 
 SCAN = "spark.sql.files.maxPartitionBytes"
 
@@ -23,6 +24,13 @@ def test_small_scans_never_enlarge_a_setting_and_restore_it(spark):
         spark.conf.set(SCAN, before)
 
 
+def test_landing_sorts_small_pieces(spark, scratch, monkeypatch):
+    seen, write = [], bronze.write_batches
+    monkeypatch.setattr(bronze, "write_batches", lambda *a, **k: seen.append(int(spark.conf.get(SCAN))) or write(*a, **k))
+    bronze.land_bronze(spark, _orders(spark, 20), f"{scratch}/store", f"{scratch}/work")
+    assert seen == [SORTED_BYTES]
+
+
 def test_latest_versions_sort_their_rows_once(spark):
     plan = latest_versions(_orders(spark, 20))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "partial_max_by" in plan[: plan.index("Exchange")]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.session import materialize
+from tillflow.session import materialize, small_scans
 from tillflow.sources import fs
 from tillflow.sources.batch_log import write_batches
 from tillflow.sources.tables import POS_COLUMNS, POS_ORDERS_SCHEMA
@@ -61,27 +61,29 @@ def land_bronze(spark: SparkSession, rows: DataFrame, store: str, scratch: str)
     """
     run_id = uuid.uuid4().hex
     stored = manifests(spark, store).select("batch_id", F.lit(True).alias("_stored"))
-    placed = rows.select("batch_id", "landed_at", F.spark_partition_id().alias("_part"))
-    per_part = placed.groupBy("batch_id", "_part").agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("row_count"))
-    per_batch = per_part.groupBy("batch_id").agg(
-        F.min("landed_at").alias("landed_at"), F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("_parts")
-    )
-    decision = materialize(
-        per_batch.join(stored, "batch_id", "left").select(
-            "batch_id",
-            "landed_at",
-            F.col("row_count").cast("long").alias("row_count"),
-            F.col("_stored").isNull().alias("newly_landed"),
-            "_parts",
-        ),
-        f"{scratch}/land-decision-{run_id}",
-    )
-    new_ids = decision.where("newly_landed").select("batch_id")
-    to_land = rows.join(new_ids, "batch_id", "left_semi").select(*POS_COLUMNS)
-    # Every partition writes a file for each of its batches. Exports usually come
-    # batch by batch, which gives few files without a shuffle.
-    together = decision.where("newly_landed").agg(F.coalesce(F.sum("_parts") <= 2 * F.count(F.lit(1)), F.lit(True))).first()[0]
-    write_batches(to_land, f"{store}/data", sorted_out=together)
+    # The rows are sorted by batch as they are written.
+    with small_scans(spark):
+        placed = rows.select("batch_id", "landed_at", F.spark_partition_id().alias("_part"))
+        per_part = placed.groupBy("batch_id", "_part").agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("row_count"))
+        per_batch = per_part.groupBy("batch_id").agg(
+            F.min("landed_at").alias("landed_at"), F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("_parts")
+        )
+        decision = materialize(
+            per_batch.join(stored, "batch_id", "left").select(
+                "batch_id",
+                "landed_at",
+                F.col("row_count").cast("long").alias("row_count"),
+                F.col("_stored").isNull().alias("newly_landed"),
+                "_parts",
+            ),
+            f"{scratch}/land-decision-{run_id}",
+        )
+        new_ids = decision.where("newly_landed").select("batch_id")
+        to_land = rows.join(new_ids, "batch_id", "left_semi").select(*POS_COLUMNS)
+        # Every partition writes a file for each of its batches. Exports usually come
+        # batch by batch, which gives few files without a shuffle.
+        together = decision.where("newly_landed").agg(F.coalesce(F.sum("_parts") <= 2 * F.count(F.lit(1)), F.lit(True))).first()[0]
+        write_batches(to_land, f"{store}/data", sorted_out=together)
     (
         decision.where("newly_landed")
         .select("batch_id", "landed_at", "row_count", F.lit(run_id).alias("run_id"))
