@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.dimensional import dense_keys
 from tillflow.operators.joins import bounded
-from tillflow.session import materialize
+from tillflow.session import materialize, small_scans
 
 
 def store_by_date(fact: DataFrame, dim_date: DataFrame, store: str, rows_per_file: int = 50_000) -> DataFrame:
@@ -21,13 +21,20 @@ def store_by_date(fact: DataFrame, dim_date: DataFrame, store: str, rows_per_fil
     # Keys of the date dimension ascend with the date, so the fact needs no join to be sorted.
     placed = dense_keys(fact, [F.asc_nulls_last("date_id")], "_place", f"{store}/_placed")
     numbered = placed.withColumn("file_no", F.expr(f"(_place - 1) DIV {rows_per_file} + 1")).drop("_place")
-    (
-        numbered.repartition(F.col("file_no"))
-        .sortWithinPartitions("file_no", F.asc_nulls_last("date_id"))
-        .write.mode("overwrite")
-        .partitionBy("file_no")
-        .parquet(f"{store}/fact")
-    )
+    # The placed rows are stored in order, so only files whose rows are read by several tasks have to be brought together.
+    with small_scans(fact.sparkSession):
+        tasks = numbered.select("file_no", F.spark_partition_id().alias("_task")).groupBy("file_no")
+        seams = tasks.agg((F.min("_task") != F.max("_task")).alias("_seam")).where("_seam").select("file_no")
+        seams = bounded(materialize(seams, f"{store}/_seams"))
+        gathered = numbered.join(seams, "file_no", "left_semi").repartition("file_no")
+        (
+            numbered.join(seams, "file_no", "left_anti")
+            .unionByName(gathered)
+            .sortWithinPartitions("file_no", F.asc_nulls_last("date_id"))
+            .write.mode("overwrite")
+            .partitionBy("file_no")
+            .parquet(f"{store}/fact")
+        )
     dates = bounded(dim_date.select("date_id", "order_date"))
     files = (
         read_all(fact.sparkSession, store, fact)
