@@ -1,5 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
+import os
+
 from tests.conftest import data_dir
 from tests.helpers import bag, pos_frame, ts
 from tillflow import queries as q
@@ -7,6 +9,7 @@ from tillflow.operators.cleaning import clean_transactions
 from tillflow.operators.dimensional import lookup_key
 from tillflow.sources.batch_log import write_batches
 from tillflow.sources.tables import read_pos_orders
+from tillflow.streaming.ingest import _overwrite_partitions
 
 
 def plan(df) -> str:
@@ -64,3 +67,12 @@ def test_batches_that_are_sorted_out_are_written_without_a_shuffle(spark, scratc
     write_batches(stored, f"{scratch}/second", sorted_out=True)
     again = spark.read.parquet(f"{scratch}/second")
     assert not hints and len(again.inputFiles()) <= len(stored.inputFiles()) and bag(again.collect()) == bag(stored.collect())
+
+
+def test_small_totals_of_many_batches_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(64).selectExpr("id AS batch_id", "id * 2 AS revenue_cents")
+    for _ in range(2):
+        _overwrite_partitions(rows, f"{scratch}/totals", "batch_id")
+    stored = spark.read.parquet(f"{scratch}/totals")
+    assert len({os.path.basename(name).split("-")[1] for name in stored.inputFiles()}) == 4
+    assert bag(stored.select(*rows.columns).collect()) == bag(rows.collect()) and len(stored.inputFiles()) == 64

@@ -22,13 +22,11 @@ from tillflow.operators.quality import Rule
 from tillflow.plans.silver import SALES_CLEAN_CTES_SQL, clean_new_batches, gate_new_batches, taken_batches
 from tillflow.plans.star import StarResult, build_star_schema
 from tillflow.plans.warehouse import load_new_batches
-from tillflow.session import materialize, setting
+from tillflow.session import few_listing_tasks, materialize
 from tillflow.sources import fs
 from tillflow.sources.bronze import land_bronze, read_bronze
 
 STAGES = ("land_bronze", "quality_gate", "bronze_to_silver", "load_warehouse", "build_star_schema")
-# Most tasks that list the folders of a store.
-LISTING_TASKS = "64"
 
 
 class StageFailed(RuntimeError):
@@ -105,8 +103,7 @@ def medallion_run(
     stop_after: str | None = None,
 ) -> MedallionResult:
     """Run (or resume) the chain; return landed rows, gate decision and clean rows per batch."""
-    # Every batch has a folder in each store. One task for each folder costs more than listing it.
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS):
+    with few_listing_tasks(spark):
         return _run_stages(spark, pos_orders, rules, layout, stop_after)
 
 

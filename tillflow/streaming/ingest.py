@@ -28,7 +28,7 @@ from tillflow.operators.cleaning import clean_transactions
 from tillflow.operators.joins import bounded
 from tillflow.operators.quality import Rule, passing_rows, quality_gate
 from tillflow.plans.silver import SALES_CLEAN_CTES_SQL
-from tillflow.session import materialize, new_run_folder
+from tillflow.session import few_listing_tasks, materialize, new_run_folder
 from tillflow.sources import fs
 from tillflow.sources.batch_log import write_batches
 from tillflow.sources.bronze import MANIFEST_SCHEMA, read_bronze
@@ -91,8 +91,14 @@ DAILY_KEYS = ["city", "order_date"]
 
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write a few rows for each value of ``column``, replacing what the same values left before.
+
+    Every value gets a file. Making these takes longer than filling them, so they
+    are dealt to a fixed number of tasks, which are not merged for being small.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.hint("rebalance", column)
+        df.repartition(tasks, column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
@@ -164,15 +170,17 @@ def ingest_batches(
 
     writer = manifests.writeStream.foreachBatch(process).option("checkpointLocation", layout.checkpoint)
     writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
+    with few_listing_tasks(spark):
+        query = writer.start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
 def _stored_totals(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The totals of every batch taken in so far (none if the stream saw nothing)."""
-    return spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
+    with few_listing_tasks(spark):
+        return spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
 
 
 _SUMMED = ["revenue_cents", "amount_sum", "amount_count", "total_quantity", "order_count"]
