@@ -5,6 +5,8 @@ import os
 from tests.conftest import data_dir
 from tests.helpers import bag, pos_frame, ts
 from tillflow import queries as q
+from tillflow.functions.dates import parse_date_text
+from tillflow.functions.money import cents
 from tillflow.operators.cleaning import clean_transactions
 from tillflow.operators.dimensional import lookup_key
 from tillflow.sources.batch_log import write_batches
@@ -69,6 +71,11 @@ def test_batches_that_are_sorted_out_are_written_without_a_shuffle(spark, scratc
     assert not hints and len(again.inputFiles()) <= len(stored.inputFiles()) and bag(again.collect()) == bag(stored.collect())
 
 
+def test_dates_and_cents_take_no_detour_through_formats_and_decimals(spark):
+    text = plan(read_pos_orders(spark, data_dir("sf0.001")).select(parse_date_text("order_date"), cents("amount"))).lower()
+    assert "gettimestamp" not in text and "round(" not in text
+
+
 def test_small_totals_of_many_batches_are_written_by_several_tasks(spark, scratch):
     rows = spark.range(64).selectExpr("id AS batch_id", "id * 2 AS revenue_cents")
     for _ in range(2):

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date text accepted by the pipeline: a four-digit year, a month of one or two
-# digits and a day of one or two digits, separated by '-', nothing else.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# digits and a day of one or two digits, separated by '-', nothing else. Texts of
+# this form are cast, which is much faster than parsing them by a format.
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -21,7 +22,7 @@ def parse_date_text(c: str | Column) -> Column:
     another separator, another field order or an impossible day gives NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast("date"))
 
 
 def is_date_text(c: str | Column) -> Column:

@@ -37,8 +37,11 @@ def line_total(amount: str | Column, quantity: str | Column) -> Column:
 
 
 def cents(c: str | Column) -> Column:
-    """A 2-place money value as whole cents (long), exact for rounded inputs."""
-    return F.round(_col(c) * 100).cast("long")
+    """A 2-place money value as whole cents (long), exact for rounded inputs.
+
+    ``rint`` stays in binary, where ``round`` would go through the decimal text of every value.
+    """
+    return F.rint(_col(c) * 100).cast("long")
 
 
 def sum_money(c: str | Column) -> Column:

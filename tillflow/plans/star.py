@@ -19,11 +19,9 @@ from tillflow.sources.catalog import ensure_namespace, publish_table, publish_vi
 # date text raises an error when the view is read.
 STG_SALES_SELECT = f"""
 SELECT order_id, customer_id, product, city, amount, quantity, total_value, order_size,
-       CASE WHEN order_date IS NULL THEN CAST(NULL AS DATE)
-            WHEN order_date RLIKE '{DATE_TEXT_PATTERN}'
-                 AND try_to_date(order_date, 'yyyy-M-d') IS NOT NULL
-              THEN try_to_date(order_date, 'yyyy-M-d')
-            ELSE CAST(raise_error(concat('unreadable order_date text: ', order_date)) AS DATE)
+       CASE WHEN order_date IS NOT NULL
+              THEN coalesce(CASE WHEN order_date RLIKE r'{DATE_TEXT_PATTERN}' THEN try_cast(order_date AS DATE) END,
+                            CAST(raise_error(concat('unreadable order_date text: ', order_date)) AS DATE))
        END AS order_date
 FROM {{source}}
 """
